@@ -355,8 +355,11 @@ def first_free_slot(t: HospitalTables) -> DataFrame:
     return (t.residents().join(taken, "resident_id", "left")
             .withColumn("slot", F.when(F.size(free) > 0, first))
             .select("resident_id",
-                    F.element_at(days, (F.floor(F.col("slot") / 3) + 1).cast("int")).alias("weekday"),
-                    F.element_at(periods, (F.col("slot") % 3 + 1).cast("int")).alias("period")))
+                    # guarded: element_at with a NULL index is not reliably NULL
+                    F.when(F.col("slot").isNotNull(),
+                           F.element_at(days, (F.floor(F.col("slot") / 3) + 1).cast("int"))).alias("weekday"),
+                    F.when(F.col("slot").isNotNull(),
+                           F.element_at(periods, (F.col("slot") % 3 + 1).cast("int"))).alias("period")))
 
 
 def roster_calendar(t: HospitalTables, start: dt.date, end: dt.date) -> DataFrame:
