@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 from collections import Counter
@@ -36,7 +37,13 @@ def spark():
 
 
 def normalize(value):
-    """Make Spark and DuckDB values comparable: decimals and floats to 6 places, lists to tuples."""
+    """Make Spark and DuckDB values comparable: decimals and floats to 6 places, lists to tuples,
+    JSON object text to its parsed, sorted items."""
+    if isinstance(value, str) and value.startswith("{"):
+        try:
+            return normalize(json.loads(value))
+        except ValueError:
+            return value
     if isinstance(value, (Decimal, float)):
         return round(float(value), 6)
     if isinstance(value, (list, tuple)):

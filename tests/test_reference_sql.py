@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import duck_rows, duck_with_tables, scale_dir, spark_rows
-from wardlake.plans import reference_sql, reference_sql_names, reports
+from wardlake.plans import data_jobs, reference_sql, reference_sql_names, reports
 from wardlake.schema import TABLE_NAMES
 
-JOBS = {name: getattr(reports, name) for name in reference_sql_names() if hasattr(reports, name)}
+JOB_MODULES = [reports, data_jobs]
+JOBS = {name: getattr(m, name) for name in reference_sql_names() for m in JOB_MODULES if hasattr(m, name)}
 
 
 @pytest.mark.parametrize("sf", ["0.001", "0.01"])
