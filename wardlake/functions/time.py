@@ -53,4 +53,4 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """Strictly parse 'yyyy-MM-dd'; NULL when invalid."""
-    return F.when(text.rlike(_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
