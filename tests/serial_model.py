@@ -347,3 +347,114 @@ def coerce(api):
                 errors.append(f)
         out[r["seq"]] = errors
     return out
+
+
+DEGREES = ["Especialista", "Mestre", "Doutor", "Pos-Doutor", "Livre-Docente"]
+YEARS = ["R1", "R2", "R3"]
+
+
+def register_staff(api, persons, professionals):
+    nids = {p["national_id"] for p in persons}
+    lics = {p["license_no"] for p in professionals}
+    next_id = max(p["person_id"] for p in persons)
+    out = {}
+    for r in requests(api, "register_staff"):
+        d = body(r["body"])
+        rule = None
+        if d is None:
+            rule = "bad_json"
+        else:
+            role = text(d.get("role"))
+            need = ["name", "national_id", "birth_date", "phone", "role", "license_no", "hired_on", "specialty"]
+            need += ["residency_year"] if role == "resident" else ["degree"] if role == "preceptor" else []
+            if any(missing(d, f) for f in need):
+                rule = "missing_field"
+            elif role not in ("resident", "preceptor"):
+                rule = "bad_role"
+            elif not re.fullmatch(r"[0-9]{11}", text(d["national_id"])):
+                rule = "bad_national_id"
+            elif any(as_date(d[f]) is None or as_date(d[f]) > RUN_DATE for f in ["birth_date", "hired_on"]):
+                rule = "bad_date"
+            elif text(d["name"]).strip() == "":
+                rule = "blank_name"
+            elif text(d["specialty"]).strip() == "":
+                rule = "blank_specialty"
+            elif role == "resident" and text(d["residency_year"]) not in YEARS:
+                rule = "bad_residency_year"
+            elif role == "preceptor" and text(d["degree"]) not in DEGREES:
+                rule = "bad_degree"
+            elif text(d["national_id"]) in nids:
+                rule = "duplicate_national_id"
+            elif text(d["license_no"]) in lics:
+                rule = "duplicate_license"
+        if rule:
+            out[r["seq"]] = ("rejected", rule, None)
+        else:
+            next_id += 1
+            nids.add(text(d["national_id"]))
+            lics.add(text(d["license_no"]))
+            out[r["seq"]] = ("created", None, next_id)
+    return out
+
+
+def patch_staff(api, professionals):
+    lic = {p["person_id"]: p["license_no"] for p in professionals}
+    res = {p["person_id"] for p in professionals if p["residency_year"] is not None}
+    pre = {p["person_id"] for p in professionals if p["degree"] is not None}
+    out = {}
+    for r in requests(api, "patch_staff"):
+        d = body(r["body"])
+        rule = None
+        if d is None:
+            rule = "bad_json"
+        elif missing(d, "role") or d.get("person_id") is None:
+            rule = "missing_field"
+        else:
+            pid = as_int(d["person_id"])
+            role = text(d["role"])
+            ch = d.get("changes") if isinstance(d.get("changes"), dict) else {}
+            ch = {k: text(v) for k, v in ch.items() if v is not None}
+            if not ((role == "resident" and pid in res) or (role == "preceptor" and pid in pre)):
+                rule = "not_found"
+            elif any(ch.get(k) == "" for k in ["phone", "license_no", "specialty"]):
+                rule = "cleared_required"
+            elif "residency_year" in ch and ch["residency_year"] not in YEARS:
+                rule = "bad_residency_year"
+            elif "degree" in ch and ch["degree"] not in DEGREES:
+                rule = "bad_degree"
+            elif "license_no" in ch and any(q != pid and v == ch["license_no"] for q, v in lic.items()):
+                rule = "duplicate_license"
+            elif "license_no" in ch:
+                lic[pid] = ch["license_no"]
+        out[r["seq"]] = ("updated" if rule is None else "rejected", rule)
+    return out
+
+
+def versioned_updates(api, roster, professionals):
+    state = {s["shift_id"]: [s["version"] or 1, s["preceptor_id"]] for s in roster}
+    pre = {p["person_id"] for p in professionals if p["degree"] is not None}
+    out = {}
+    for r in requests(api, "update_shift_version"):
+        d = body(r["body"])
+        fields = ["shift_id", "expected_version", "preceptor_id"]
+        if d is None:
+            out[r["seq"]] = ("rejected", "bad_json", None)
+        elif any(missing(d, f) for f in fields):
+            out[r["seq"]] = ("rejected", "missing_field", None)
+        elif bad(d, "shift_id", as_int) or bad(d, "expected_version", lambda v: as_int(v, INT_MAX)) \
+                or bad(d, "preceptor_id", as_int):
+            out[r["seq"]] = ("rejected", "bad_value", None)
+        elif as_int(d["shift_id"]) not in state:
+            out[r["seq"]] = ("rejected", "not_found", None)
+        else:
+            s = state[as_int(d["shift_id"])]
+            if as_int(d["expected_version"]) != s[0]:
+                out[r["seq"]] = ("rejected", "version_conflict", s[0])
+            elif as_int(d["preceptor_id"]) not in pre:
+                out[r["seq"]] = ("rejected", "unknown_preceptor", s[0])
+            else:
+                if as_int(d["preceptor_id"]) != s[1]:
+                    s[0] += 1
+                    s[1] = as_int(d["preceptor_id"])
+                out[r["seq"]] = ("applied", None, s[0])
+    return out

@@ -93,3 +93,28 @@ def test_coerce_feed(case):
     want = model.coerce(api)
     got = {r.seq: list(r.errors) for r in intake.coerce_feed(t.api_request).collect()}
     assert got == want
+
+
+def test_register_staff(case):
+    from wardlake.operators import rounds
+    folder, t, api = case
+    want = model.register_staff(api, rows(folder, "person"), rows(folder, "professional"))
+    got = {r.seq: (r.status, r.rule, r.id) for r in rounds.register_staff(t, t.api_request).outcomes.collect()}
+    assert got == want
+
+
+def test_patch_staff(case):
+    from wardlake.operators import rounds
+    folder, t, api = case
+    want = model.patch_staff(api, rows(folder, "professional"))
+    got = {r.seq: (r.status, r.rule) for r in rounds.patch_staff(t, t.api_request).outcomes.collect()}
+    assert got == want
+
+
+def test_versioned_updates(case):
+    from wardlake.operators import sequential
+    folder, t, api = case
+    want = model.versioned_updates(api, rows(folder, "duty_shift"), rows(folder, "professional"))
+    got = {r.seq: (r.status, r.rule, r.version)
+           for r in sequential.versioned_updates(t, t.api_request).outcomes.collect()}
+    assert got == want

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators import apply, intake
+from wardlake.operators import apply, intake, rounds, sequential
 from wardlake.operators.apply import Applied
 from wardlake.session import fresh_dir
 from wardlake.sources.tables import HospitalTables
@@ -96,3 +96,19 @@ def validate_request_log(spark: SparkSession, source: str) -> DataFrame:
 def assign_ids(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return intake.assign_person_ids(t.api_request, t.person)
+
+
+def register_staff(spark: SparkSession, source: str) -> DataFrame:
+    return _run(spark, source, "register_staff", rounds.register_staff)
+
+
+def patch_staff(spark: SparkSession, source: str) -> DataFrame:
+    return _run(spark, source, "patch_staff", rounds.patch_staff)
+
+
+def apply_versioned_updates(spark: SparkSession, source: str) -> DataFrame:
+    return _run(spark, source, "apply_versioned_updates", sequential.versioned_updates)
+
+
+def reschedule_shifts(spark: SparkSession, source: str) -> DataFrame:
+    return _run(spark, source, "reschedule_shifts", sequential.reschedule_shifts)
