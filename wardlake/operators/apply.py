@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import requests as rq
 from wardlake.functions.ids import dense_rank_after, high_water
+from wardlake.functions.materialize import settle
 from wardlake.operators.procedures import refresh_means
 from wardlake.schema import BLOOD_TYPES, PERIODS, UNIT_KINDS, WEEKDAYS
 from wardlake.sources.tables import HospitalTables
@@ -37,8 +38,11 @@ RUN_DATE = dt.date(2027, 1, 9)
 
 @dataclass
 class Applied:
+    """Outcomes plus the changed tables: ``tables`` are whole new versions of tables,
+    ``appends`` are new rows to add to a (large) table left otherwise unchanged."""
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    appends: dict[str, DataFrame] = field(default_factory=dict)
 
 
 # --------------------------------------------------------------------------- helpers
@@ -110,7 +114,7 @@ def add_units(t: HospitalTables, api_request: DataFrame) -> Applied:
     req = req.withColumn("static", static)
     req = first_wins(req, ["name"], F.col("static").isNull(), t.units.select("name"))
     req = req.withColumn("rule", F.coalesce("static", F.when(F.col("conflict"), F.lit("duplicate_name"))))
-    req = _with_new_ids(req, F.col("rule").isNull(), t.units, "unit_id", "new_id")
+    req = settle(_with_new_ids(req, F.col("rule").isNull(), t.units, "unit_id", "new_id"))
     new_units = req.where(F.col("rule").isNull()).select(
         F.col("new_id").alias("unit_id"), "name", "kind", "beds")
     return Applied(_outcome(req, "created", "new_id"), {"care_unit": t.units.unionByName(new_units)})
@@ -139,15 +143,14 @@ def add_performed(t: HospitalTables, api_request: DataFrame, run_time: dt.dateti
     req = req.withColumn("static", static)
     req = first_wins(req, ["encounter_id", "procedure_id"], F.col("static").isNull(),
                      t.performed.select("encounter_id", "procedure_id"))
-    req = req.withColumn("rule", F.coalesce("static", F.when(F.col("conflict"), F.lit("duplicate_line"))))
+    req = settle(req.withColumn("rule", F.coalesce("static", F.when(F.col("conflict"), F.lit("duplicate_line")))))
     new_lines = req.where(F.col("rule").isNull()).select(
         "encounter_id", "procedure_id", "quantity", "actual_minutes", "note", F.lit(False).alias("billed"),
         F.coalesce(F.col("started_at"), F.lit(run_time)).alias("started_at"))
-    performed = t.performed.unionByName(new_lines)
-    lines = performed.select("encounter_id", "procedure_id", "actual_minutes").dropDuplicates(
-        ["encounter_id", "procedure_id"])
-    catalog = refresh_means(t.procedures, lines, new_lines)
-    return Applied(_outcome(req, "created"), {"performed": performed, "med_procedure": catalog})
+    lines = t.performed.select("encounter_id", "procedure_id", "actual_minutes").unionByName(
+        new_lines.select("encounter_id", "procedure_id", "actual_minutes"))
+    catalog = refresh_means(t.procedures, lines.dropDuplicates(["encounter_id", "procedure_id"]), new_lines)
+    return Applied(_outcome(req, "created"), {"med_procedure": catalog}, {"performed": new_lines})
 
 
 def remove_unbilled(t: HospitalTables, api_request: DataFrame) -> Applied:
@@ -168,7 +171,7 @@ def remove_unbilled(t: HospitalTables, api_request: DataFrame) -> Applied:
               .when(removable & (F.col("seq") == F.col("first")), F.lit("removed"))
               .when(removable, F.lit("not_found"))
               .otherwise(F.lit("blocked_billed")))
-    req = req.withColumn("status", status)
+    req = settle(req.withColumn("status", status))
     removed = req.where(F.col("status") == "removed").select("encounter_id", "procedure_id")
     performed = t.performed.join(removed, ["encounter_id", "procedure_id"], "left_anti")
     return Applied(req.select("seq", "status"), {"performed": performed})
@@ -194,11 +197,11 @@ def admit_patients(t: HospitalTables, api_request: DataFrame) -> Applied:
     open_stays = t.admission.where(F.col("discharged_at").isNull()).select("patient_id")
     req = first_wins(req, ["patient_id"], F.col("static").isNull(), open_stays)
     req = req.withColumn("rule", F.coalesce("static", F.when(F.col("conflict"), F.lit("already_admitted"))))
-    req = _with_new_ids(req, F.col("rule").isNull(), t.admission, "admission_id", "new_id")
+    req = settle(_with_new_ids(req, F.col("rule").isNull(), t.admission, "admission_id", "new_id"))
     new_stays = req.where(F.col("rule").isNull()).select(
         F.col("new_id").alias("admission_id"), "patient_id", "unit_id", "admitted_at",
         F.lit(None).cast("timestamp_ntz").alias("discharged_at"))
-    return Applied(_outcome(req, "created", "new_id"), {"admission": t.admission.unionByName(new_stays)})
+    return Applied(_outcome(req, "created", "new_id"), appends={"admission": new_stays})
 
 
 def discharge_patients(t: HospitalTables, api_request: DataFrame, run_time: dt.datetime = RUN_TIME) -> Applied:
@@ -224,7 +227,7 @@ def discharge_patients(t: HospitalTables, api_request: DataFrame, run_time: dt.d
     rule = F.coalesce(F.col("static"), rq.first_rule(
         ("already_closed", F.col("closed_at").isNotNull() | (F.col("seq") > F.col("closer"))),
         ("exit_before_entry", F.col("at") < F.col("admitted_at"))))
-    req = req.withColumn("rule", rule)
+    req = settle(req.withColumn("rule", rule))
     closing = req.where(F.col("rule").isNull()).select("admission_id", F.col("at").alias("new_exit"))
     admission = (t.admission.join(closing, "admission_id", "left")
                  .withColumn("discharged_at", F.coalesce(F.col("new_exit"), F.col("discharged_at")))
@@ -291,17 +294,17 @@ def _settle_slots(t: HospitalTables, req: DataFrame) -> DataFrame:
 def add_shifts(t: HospitalTables, api_request: DataFrame, op: str = "add_shift") -> Applied:
     """Insert weekly shifts; the resident's slot held in another unit is an overlap, in the same unit a duplicate."""
     req = _settle_slots(t, _shift_requests(t, api_request, op))
-    req = _with_new_ids(req, F.col("rule").isNull(), t.duty_shift, "shift_id", "new_id")
+    req = settle(_with_new_ids(req, F.col("rule").isNull(), t.duty_shift, "shift_id", "new_id"))
     new_shifts = req.where(F.col("rule").isNull()).select(
         F.col("new_id").alias("shift_id"), "unit_id", "weekday", "period", "resident_id", "preceptor_id",
         F.lit(1).alias("version"))
-    return Applied(_outcome(req, "created", "new_id"), {"duty_shift": t.duty_shift.unionByName(new_shifts)})
+    return Applied(_outcome(req, "created", "new_id"), appends={"duty_shift": new_shifts})
 
 
 def claim_shifts(t: HospitalTables, api_request: DataFrame) -> Applied:
     """Idempotent claims: a repeat of a held slot is declined (not an error) with the holder's id."""
     req = _settle_slots(t, _shift_requests(t, api_request, "claim_shift"))
-    req = _with_new_ids(req, F.col("rule").isNull(), t.duty_shift, "shift_id", "new_id")
+    req = settle(_with_new_ids(req, F.col("rule").isNull(), t.duty_shift, "shift_id", "new_id"))
     slot = ["resident_id", "weekday", "period"]
     winner_ids = req.where(F.col("rule").isNull()).select(*slot, F.col("new_id").alias("winner_id"))
     req = req.join(winner_ids, slot, "left")
@@ -316,7 +319,7 @@ def claim_shifts(t: HospitalTables, api_request: DataFrame) -> Applied:
     new_shifts = req.where(F.col("rule").isNull()).select(
         F.col("new_id").alias("shift_id"), "unit_id", "weekday", "period", "resident_id", "preceptor_id",
         F.lit(1).alias("version"))
-    return Applied(outcomes, {"duty_shift": t.duty_shift.unionByName(new_shifts)})
+    return Applied(outcomes, appends={"duty_shift": new_shifts})
 
 
 # --------------------------------------------------------------------------- people
@@ -382,7 +385,7 @@ def register_patients(t: HospitalTables, api_request: DataFrame, as_of: dt.date
     req = req.withColumn("static", static)
     req = first_wins(req, ["national_id"], F.col("static").isNull(), t.person.select("national_id"))
     req = req.withColumn("rule", F.coalesce("static", F.when(F.col("conflict"), F.lit("duplicate_national_id"))))
-    req = _with_new_ids(req, F.col("rule").isNull(), t.person, "person_id", "new_id")
+    req = settle(_with_new_ids(req, F.col("rule").isNull(), t.person, "person_id", "new_id"))
     created = req.where(F.col("rule").isNull())
     people = created.select(F.col("new_id").alias("person_id"), "name", "national_id", "birth_date",
                             F.coalesce(_as_bool(F.col("flag")), F.lit(False)).alias("is_flamengo"), "phone",
@@ -397,9 +400,8 @@ def register_patients(t: HospitalTables, api_request: DataFrame, as_of: dt.date
                 .join(links.drop("patient_id"), "seq", "left")
                 .select("patient_id", "insurance_no", "blood_type",
                         F.coalesce("allergy_ids", F.array().cast("array<bigint>")).alias("allergy_ids")))
-    return Applied(_outcome(req, "created", "new_id"),
-                   {"person": t.person.unionByName(people), "patient": t.patient.unionByName(patients),
-                    "allergy": dictionary})
+    return Applied(_outcome(req, "created", "new_id"), {"allergy": dictionary},
+                   {"person": people, "patient": patients})
 
 
 def patch_patients(t: HospitalTables, api_request: DataFrame) -> Applied:
@@ -415,7 +417,7 @@ def patch_patients(t: HospitalTables, api_request: DataFrame) -> Applied:
         ("missing_field", F.col("pid_text").isNull()),
         ("not_found", ~F.col("found")),
         ("bad_blood_type", blood.isNotNull() & ~blood.isin(*BLOOD_TYPES)))
-    req = req.withColumn("rule", rule)
+    req = settle(req.withColumn("rule", rule))
     applied = req.where(F.col("rule").isNull())
 
     def last_value(key: str) -> Column:
@@ -479,7 +481,7 @@ def encounter_bundles(t: HospitalTables, api_request: DataFrame) -> Applied:
         rq.int_field("quantity", "line").alias("quantity"),
         rq.int_field("actual_minutes", "line").alias("actual_minutes"),
         rq.raw("note", "line").alias("note"), rq.ts_field("started_at", "line").alias("started_at"))
-    lines = flag_in(lines, "procedure_id", t.procedures, "procedure_id", "proc_ok")
+    lines = settle(flag_in(lines, "procedure_id", t.procedures, "procedure_id", "proc_ok"))
     line_missing = F.col("l").isNull() | rq.any_missing("procedure_id", "quantity", "actual_minutes", body="l")
     line_bad = (rq.bad(F.col("procedure_id"), "procedure_id", "l") | rq.bad(F.col("quantity"), "quantity", "l")
                 | rq.bad(F.col("actual_minutes"), "actual_minutes", "l") | rq.bad(F.col("started_at"), "started_at", "l")
@@ -508,8 +510,8 @@ def encounter_bundles(t: HospitalTables, api_request: DataFrame) -> Applied:
         ("unknown_unit", F.col("unit_id").isNotNull() & ~F.col("unit_ok")),
         ("unknown_procedure", F.col("line_unknown")),
         ("repeated_line", F.col("line_repeat")))
-    req = req.withColumn("rule", rule)
-    req = _with_new_ids(req, F.col("rule").isNull(), t.encounter, "encounter_id", "encounter_id")
+    req = settle(_with_new_ids(req.withColumn("rule", rule), F.col("rule").isNull(), t.encounter,
+                               "encounter_id", "encounter_id"))
     created = req.where(F.col("rule").isNull())
     new_enc = created.select("encounter_id", "occurred_at", "duration_minutes", "patient_id", "resident_id",
                              "preceptor_id", "unit_id")
@@ -523,12 +525,11 @@ def encounter_bundles(t: HospitalTables, api_request: DataFrame) -> Applied:
         F.to_json(F.struct("encounter_id", "occurred_at", "duration_minutes", "patient_id", "resident_id",
                            "preceptor_id", "unit_id"),
                   {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}).alias("new_image"))
-    performed = t.performed.unionByName(new_lines)
-    all_lines = performed.select("encounter_id", "procedure_id", "actual_minutes").dropDuplicates(
-        ["encounter_id", "procedure_id"])
+    all_lines = (t.performed.select("encounter_id", "procedure_id", "actual_minutes")
+                 .unionByName(new_lines.select("encounter_id", "procedure_id", "actual_minutes"))
+                 .dropDuplicates(["encounter_id", "procedure_id"]))
     outcomes = req.select("seq", F.when(F.col("rule").isNull(), F.lit("created")).otherwise(F.lit("rejected"))
                           .alias("status"), "rule", "encounter_id")
-    return Applied(outcomes, {"encounter": t.encounter.unionByName(new_enc), "performed": performed,
-                              "encounter_audit": audit_rows,
-                              "med_procedure": refresh_means(t.procedures, all_lines, new_lines)})
+    return Applied(outcomes, {"med_procedure": refresh_means(t.procedures, all_lines, new_lines)},
+                   {"encounter": new_enc, "performed": new_lines, "encounter_audit": audit_rows})
 

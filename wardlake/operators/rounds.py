@@ -21,16 +21,13 @@ from wardlake.functions import requests as rq
 from wardlake.functions.ids import dense_rank_after, high_water
 from wardlake.operators.apply import RUN_DATE, Applied, _as_bool, flag_in
 from wardlake.schema import DEGREES, RESIDENCY_YEARS
-from wardlake.session import checkpoint_dir
+from wardlake.functions.materialize import settle
 from wardlake.sources.tables import HospitalTables
 
 _NATIONAL_ID = r"\A[0-9]{11}\z"
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round's result in the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+_cut = settle
 
 
 def _earliest_on_keys(pending: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -111,7 +108,7 @@ def register_staff(t: HospitalTables, api_request: DataFrame, as_of: dt.date = R
     req = req.withColumn("rule", rule)
     ids = dense_rank_after(req.where(F.col("rule").isNull()).select("seq"), "seq",
                            high_water(t.person, "person_id"), "new_id")
-    req = req.join(ids, "seq", "left")
+    req = settle(req.join(ids, "seq", "left"))
     created = req.where(F.col("rule").isNull())
     people = created.select(F.col("new_id").alias("person_id"), "name", "national_id", "birth_date",
                             F.coalesce(_as_bool(F.col("flag")), F.lit(False)).alias("is_flamengo"), "phone",
@@ -121,8 +118,7 @@ def register_staff(t: HospitalTables, api_request: DataFrame, as_of: dt.date = R
                            F.when(F.col("role") == "preceptor", F.col("degree")).alias("degree"))
     outcomes = req.select("seq", F.when(F.col("rule").isNull(), F.lit("created")).otherwise(F.lit("rejected"))
                           .alias("status"), "rule", F.col("new_id").alias("id"))
-    return Applied(outcomes, {"person": t.person.unionByName(people),
-                              "professional": t.professional.unionByName(staff)})
+    return Applied(outcomes, appends={"person": people, "professional": staff})
 
 
 # --------------------------------------------------------------------------- staff updates
@@ -193,7 +189,7 @@ def patch_staff(t: HospitalTables, api_request: DataFrame) -> Applied:
     settled = spark.createDataFrame([], "seq long, dyn_rule string")
     for v in verdicts:
         settled = settled.unionByName(v.withColumnRenamed("rule", "dyn_rule"))
-    req = req.join(settled, "seq", "left").withColumn("rule", F.coalesce("static", "dyn_rule"))
+    req = settle(req.join(settled, "seq", "left").withColumn("rule", F.coalesce("static", "dyn_rule")))
     outcomes = req.select("seq", F.when(F.col("rule").isNull(), F.lit("updated")).otherwise(F.lit("rejected"))
                           .alias("status"), "rule")
     return Applied(outcomes, _patched_staff_tables(t, req.where(F.col("rule").isNull())))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import requests as rq
+from wardlake.functions.materialize import settle
 from wardlake.operators.apply import Applied, flag_in
 from wardlake.schema import PERIODS, WEEKDAYS
 from wardlake.sources.tables import HospitalTables
@@ -99,8 +100,8 @@ def versioned_updates(t: HospitalTables, api_request: DataFrame) -> Applied:
         F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"), "shift_id",
         F.lit(None).cast("int").alias("expected_version"), "preceptor_id", F.lit(True).alias("preceptor_ok"),
         F.coalesce("version", F.lit(1)).alias("version"))
-    folded = fold_in_order(shifts.unionByName(chained), "shift_id", ["kind", "seq"], _version_step,
-                           _VERSION_SCHEMA)
+    folded = settle(fold_in_order(shifts.unionByName(chained), "shift_id", ["kind", "seq"], _version_step,
+                                  _VERSION_SCHEMA))
     rejected = req.where(F.col("static").isNotNull()).select(
         "seq", F.lit("rejected").alias("status"), F.col("static").alias("rule"),
         F.lit(None).cast("int").alias("version"))
@@ -182,7 +183,8 @@ def reschedule_shifts(t: HospitalTables, api_request: DataFrame) -> Applied:
     stored = t.duty_shift.join(chained.select("resident_id").distinct(), "resident_id", "left_semi").select(
         F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"), "resident_id", F.lit(True).alias("resident_ok"),
         *[F.lit(None).cast("string").alias(f) for f in fields[1:]], "shift_id", "unit_id", "weekday", "period")
-    folded = fold_in_order(stored.unionByName(chained), "resident_id", ["kind", "seq"], _move_step, _MOVE_SCHEMA)
+    folded = settle(fold_in_order(stored.unionByName(chained), "resident_id", ["kind", "seq"], _move_step,
+                                  _MOVE_SCHEMA))
     rejected = req.where(F.col("static").isNotNull()).select(
         "seq", F.lit("rejected").alias("status"), F.col("static").alias("rule"), F.lit(0).alias("moved"))
     outcomes = folded.where(F.col("status") != "shift").select("seq", "status", "rule", "moved").unionByName(rejected)

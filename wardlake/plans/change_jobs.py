@@ -19,10 +19,16 @@ def _t(spark: SparkSession, source: str) -> HospitalTables:
 
 
 def write_applied(spark: SparkSession, job: str, applied: Applied) -> DataFrame:
-    """Write the changed tables and the outcomes; return the outcomes as written."""
+    """Write the changed tables, the rows appended to large tables, and the outcomes.
+
+    Returns the outcomes as written. A large table's new version is its source plus
+    the ``<name>_appended`` rows, so a few new rows never rewrite the whole table.
+    """
     target = fresh_dir(spark, job)
     for name, frame in applied.tables.items():
         frame.write.parquet(f"{target}/{name}")
+    for name, frame in applied.appends.items():
+        frame.write.parquet(f"{target}/{name}_appended")
     applied.outcomes.write.parquet(f"{target}/outcomes")
     return spark.read.parquet(f"{target}/outcomes")
 
