@@ -389,36 +389,45 @@ def monthly_stats(encounters: DataFrame, lines: DataFrame, procedures: DataFrame
 
     ``encounters`` has encounter_id, occurred_at, duration_minutes, unit_id (one row
     per id); ``lines`` has encounter_id, procedure_id (one row per pair).
+
+    The plan is one linear pipeline, so each input is scanned and shuffled once:
+    encounter rows (procedure NULL) and line rows are aggregated together per
+    (month, unit, procedure); one small window ranks the procedures of each group;
+    one final grouping folds the encounter statistics and the top k into a row.
     """
     enc = encounters.select("encounter_id", month_start(F.col("occurred_at")).alias("month"),
                             "unit_id", "duration_minutes")
-    stats = enc.groupBy("month", "unit_id").agg(
-        F.count("*").alias("encounters"), F.sum("duration_minutes").alias("total"),
+    enc_rows = enc.select("month", "unit_id", F.lit(None).cast("long").alias("procedure_id"), "duration_minutes")
+    line_rows = (lines.select("encounter_id", "procedure_id").join(enc, "encounter_id")
+                 .select("month", "unit_id", "procedure_id", "duration_minutes"))
+    grouped = enc_rows.unionByName(line_rows).groupBy("month", "unit_id", "procedure_id").agg(
+        F.count("*").alias("n"), F.sum("duration_minutes").alias("total"),
         F.count("duration_minutes").alias("timed"), F.min("duration_minutes").alias("min_minutes"),
         F.max("duration_minutes").alias("max_minutes"))
-    counts = (lines.select("encounter_id", "procedure_id").join(enc.select("encounter_id", "month", "unit_id"),
-                                                                 "encounter_id")
-              .groupBy("month", "unit_id", "procedure_id").agg(F.count("*").alias("times")))
-    order = Window.partitionBy("month", "unit_id").orderBy(F.desc("times"), F.asc("procedure_id"))
-    top = (counts.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
-           .join(procedures.select("procedure_id", "name"), "procedure_id")
-           .groupBy("month", "unit_id")
-           .agg(F.array_sort(F.collect_list(F.struct(
-               "position", F.concat(F.col("name"), F.lit(" ("), F.col("times").cast("string"),
-                                    F.lit("x)")).alias("text")))).alias("ranked"))
-           .select(F.col("month").alias("t_month"), F.col("unit_id").alias("t_unit"),
-                   F.array_join(F.transform("ranked", lambda r: r["text"]), ", ").alias("top_procedures")))
-    joined = stats.join(top, (stats["month"] == top["t_month"]) & stats["unit_id"].eqNullSafe(top["t_unit"]),
-                        "left")
-    unit_names = units.select(F.col("unit_id").alias("u_id"), F.col("name").alias("unit_name"))
-    joined = joined.join(unit_names, joined["unit_id"] == unit_names["u_id"], "left")
-    return joined.select(
+    is_enc = F.col("procedure_id").isNull()
+    order = Window.partitionBy("month", "unit_id").orderBy(is_enc.desc(), F.desc("n"), F.asc("procedure_id"))
+    ranked = (grouped.withColumn("position", F.row_number().over(order) - 1)
+              .where(F.col("position") <= k)
+              .join(procedures.select("procedure_id", "name"), "procedure_id", "left"))
+    text = F.concat(F.col("name"), F.lit(" ("), F.col("n").cast("string"), F.lit("x)"))
+    listed = F.when(~is_enc & F.col("name").isNotNull(), F.struct(F.col("position"), text.alias("text")))
+    folded = ranked.groupBy("month", "unit_id").agg(
+        F.max(F.when(is_enc, F.col("n"))).alias("encounters"),
+        F.max(F.when(is_enc, F.col("total"))).alias("total"),
+        F.max(F.when(is_enc, F.col("timed"))).alias("timed"),
+        F.max(F.when(is_enc, F.col("min_minutes"))).alias("min_minutes"),
+        F.max(F.when(is_enc, F.col("max_minutes"))).alias("max_minutes"),
+        F.array_sort(F.collect_list(listed)).alias("top"))
+    unit_names = units.select("unit_id", F.col("name").alias("unit_name"), F.lit(True).alias("known"))
+    return folded.join(unit_names, "unit_id", "left").select(
         "month", month_label(F.col("month")).alias("month_label"), "unit_id",
-        F.when(F.col("unit_id").isNull() | F.col("u_id").isNull(), F.lit(NO_UNIT_LABEL))
+        F.when(F.col("unit_id").isNull() | F.col("known").isNull(), F.lit(NO_UNIT_LABEL))
         .otherwise(F.col("unit_name")).alias("unit"),
         "encounters",
         exact_mean(F.col("total"), F.col("timed"), 2).cast("double").alias("avg_minutes"),
-        "min_minutes", "max_minutes", "top_procedures")
+        "min_minutes", "max_minutes",
+        F.when(F.size("top") > 0, F.array_join(F.transform("top", lambda r: r["text"]), ", "))
+        .alias("top_procedures"))
 
 
 def monthly_unit_stats(t: HospitalTables, k: int = 3) -> DataFrame:

@@ -61,8 +61,12 @@ class HospitalTables:
     # Cleaned views ---------------------------------------------------------
 
     def encounters(self, *columns: str) -> DataFrame:
-        """One row per encounter_id (exact copies collapse), optionally pruned first."""
-        df = self.table("encounter")
+        """One row per encounter_id (exact copies collapse), optionally pruned first.
+
+        The key is never NULL; stating it here keeps every branch of a plan that
+        joins on it identical, so Spark can reuse one de-duplicating shuffle.
+        """
+        df = self.table("encounter").where(F.col("encounter_id").isNotNull())
         if columns:
             df = df.select("encounter_id", *[c for c in columns if c != "encounter_id"])
         return df.dropDuplicates(["encounter_id"])
@@ -74,7 +78,7 @@ class HospitalTables:
         clustering also satisfies the pair key, and it is the same partitioning as
         :meth:`encounters`, so the usual line-to-encounter join needs no further shuffle.
         """
-        df = self.table("performed")
+        df = self.table("performed").where(F.col("encounter_id").isNotNull())
         keys = ["encounter_id", "procedure_id"]
         if columns:
             df = df.select(*keys, *[c for c in columns if c not in keys])
