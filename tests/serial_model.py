@@ -458,3 +458,31 @@ def versioned_updates(api, roster, professionals):
                     s[1] = as_int(d["preceptor_id"])
                 out[r["seq"]] = ("applied", None, s[0])
     return out
+
+
+def update_units(api, units):
+    names = {u["unit_id"]: u["name"] for u in units}
+    out = {}
+    for r in requests(api, "update_unit"):
+        d = body(r["body"])
+        if d is None:
+            rule = "bad_json"
+        elif any(missing(d, f) for f in ["unit_id", "name", "kind", "beds"]):
+            rule = "missing_field"
+        elif bad(d, "unit_id", as_int) or bad(d, "beds", lambda v: as_int(v, INT_MAX)):
+            rule = "bad_value"
+        elif as_int(d["unit_id"]) not in names:
+            rule = "not_found"
+        elif text(d["name"]).strip() == "":
+            rule = "blank_name"
+        elif text(d["kind"]) not in KINDS:
+            rule = "bad_kind"
+        elif as_int(d["beds"], INT_MAX) < 0:
+            rule = "negative_beds"
+        elif any(u != as_int(d["unit_id"]) and n == text(d["name"]) for u, n in names.items()):
+            rule = "duplicate_name"
+        else:
+            rule = None
+            names[as_int(d["unit_id"])] = text(d["name"])
+        out[r["seq"]] = ("updated" if rule is None else "rejected", rule)
+    return out

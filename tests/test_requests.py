@@ -118,3 +118,11 @@ def test_versioned_updates(case):
     got = {r.seq: (r.status, r.rule, r.version)
            for r in sequential.versioned_updates(t, t.api_request).outcomes.collect()}
     assert got == want
+
+
+def test_update_units(case):
+    from wardlake.operators import rounds
+    folder, t, api = case
+    want = model.update_units(api, rows(folder, "care_unit"))
+    got = {r.seq: (r.status, r.rule) for r in rounds.update_units(t, t.api_request).outcomes.collect()}
+    assert got == want

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import requests as rq
 from wardlake.functions.ids import dense_rank_after, high_water
 from wardlake.operators.apply import RUN_DATE, Applied, _as_bool, flag_in
-from wardlake.schema import DEGREES, RESIDENCY_YEARS
+from wardlake.schema import DEGREES, RESIDENCY_YEARS, UNIT_KINDS
 from wardlake.functions.materialize import settle
 from wardlake.sources.tables import HospitalTables
 
@@ -156,39 +156,10 @@ def patch_staff(t: HospitalTables, api_request: DataFrame) -> Applied:
         ("bad_residency_year", change("residency_year").isNotNull() & ~change("residency_year").isin(*RESIDENCY_YEARS)),
         ("bad_degree", change("degree").isNotNull() & ~change("degree").isin(*DEGREES)))
     req = req.withColumn("static", static).withColumn("new_lic", change("license_no"))
-    spark = api_request.sparkSession
-
-    pending = _cut(req.where(F.col("static").isNull() & F.col("new_lic").isNotNull())
-                   .select("seq", "person_id", "new_lic"))
-    overrides = spark.createDataFrame([], "person_id long, license_no string")
-    base = prof.select("person_id", "license_no")
-    verdicts = []
-    while not pending.isEmpty():
-        current = (base.join(pending.select("person_id").distinct(), "person_id", "left_semi")
-                   .join(overrides.withColumnRenamed("license_no", "o_lic"), "person_id", "left")
-                   .select("person_id", F.coalesce("o_lic", "license_no").alias("cur_lic")))
-        keyed = (pending.join(current, "person_id", "left")
-                 .select("seq", "person_id", "new_lic", F.concat(F.lit("p:"), F.col("person_id").cast("string")).alias("kp"),
-                         F.concat(F.lit("l:"), "new_lic").alias("kn"), F.concat(F.lit("l:"), "cur_lic").alias("kc")))
-        ready = keyed.join(_earliest_on_keys(keyed, ["kp", "kn", "kc"]), "seq", "left_semi")
-        # holders of each wanted licence right now: stored holders not overridden, plus overrides
-        wanted = ready.select(F.col("new_lic").alias("license_no")).distinct()
-        stored = (base.join(wanted, "license_no", "left_semi")
-                  .join(overrides.select("person_id"), "person_id", "left_anti"))
-        holders = stored.unionByName(overrides.join(wanted, "license_no", "left_semi"))
-        clash = (ready.join(holders.withColumnRenamed("person_id", "holder").withColumnRenamed("license_no", "new_lic"),
-                            "new_lic")
-                 .where(F.col("holder") != F.col("person_id")).select("seq").distinct().withColumn("dup", F.lit(True)))
-        decided = _cut(ready.join(clash, "seq", "left").select(
-            "seq", "person_id", "new_lic",
-            F.when(F.col("dup") == F.lit(True), F.lit("duplicate_license")).alias("rule")))
-        verdicts.append(decided.select("seq", "rule"))
-        applied = decided.where(F.col("rule").isNull()).select("person_id", F.col("new_lic").alias("license_no"))
-        overrides = _cut(overrides.join(applied.select("person_id"), "person_id", "left_anti").unionByName(applied))
-        pending = _cut(pending.join(decided, "seq", "left_anti"))
-    settled = spark.createDataFrame([], "seq long, dyn_rule string")
-    for v in verdicts:
-        settled = settled.unionByName(v.withColumnRenamed("rule", "dyn_rule"))
+    pending = req.where(F.col("static").isNull() & F.col("new_lic").isNotNull()).select(
+        "seq", F.col("person_id").alias("owner"), F.col("new_lic").alias("new_value"))
+    base = prof.select(F.col("person_id").alias("owner"), F.col("license_no").alias("value"))
+    settled = settle_unique_changes(pending, base, "duplicate_license").withColumnRenamed("rule", "dyn_rule")
     req = settle(req.join(settled, "seq", "left").withColumn("rule", F.coalesce("static", "dyn_rule")))
     outcomes = req.select("seq", F.when(F.col("rule").isNull(), F.lit("updated")).otherwise(F.lit("rejected"))
                           .alias("status"), "rule")
@@ -212,3 +183,75 @@ def _patched_staff_tables(t: HospitalTables, applied: DataFrame) -> dict[str, Da
     for c in prof_cols:
         professional = professional.withColumn(c, F.coalesce(f"n_{c}", c)).drop(f"n_{c}")
     return {"person": person, "professional": professional}
+
+
+# --------------------------------------------------------------------------- unique values that change
+
+def settle_unique_changes(pending: DataFrame, base: DataFrame, conflict_rule: str) -> DataFrame:
+    """Verdicts for requests that set a unique value of an owner, in seq order.
+
+    ``pending`` has (seq, owner, new_value); ``base`` has the stored (owner, value).
+    A request conflicts when another owner holds ``new_value`` at that moment, with
+    values released by earlier applied requests free again. A request is ready when
+    it is the earliest pending one for its owner, its new value and the value its
+    owner holds now. Returns (seq, rule) with rule NULL for applied requests.
+    """
+    spark = pending.sparkSession
+    pending = _cut(pending)
+    overrides = spark.createDataFrame([], "owner long, value string")
+    verdicts = spark.createDataFrame([], "seq long, rule string")
+    while not pending.isEmpty():
+        current = (base.join(pending.select("owner").distinct(), "owner", "left_semi")
+                   .join(overrides.withColumnRenamed("value", "o_value"), "owner", "left")
+                   .select("owner", F.coalesce("o_value", "value").alias("cur_value")))
+        keyed = (pending.join(current, "owner", "left")
+                 .select("seq", "owner", "new_value",
+                         F.concat(F.lit("o:"), F.col("owner").cast("string")).alias("ko"),
+                         F.concat(F.lit("v:"), "new_value").alias("kn"),
+                         F.concat(F.lit("v:"), "cur_value").alias("kc")))
+        ready = keyed.join(_earliest_on_keys(keyed, ["ko", "kn", "kc"]), "seq", "left_semi")
+        # holders of each wanted value right now: stored holders not overridden, plus overrides
+        wanted = ready.select(F.col("new_value").alias("value")).distinct()
+        stored = (base.join(wanted, "value", "left_semi").join(overrides.select("owner"), "owner", "left_anti"))
+        holders = stored.unionByName(overrides.join(wanted, "value", "left_semi"))
+        clash = (ready.join(holders.withColumnRenamed("owner", "holder").withColumnRenamed("value", "new_value"),
+                            "new_value")
+                 .where(F.col("holder") != F.col("owner")).select("seq").distinct().withColumn("dup", F.lit(True)))
+        decided = _cut(ready.join(clash, "seq", "left").select(
+            "seq", "owner", "new_value",
+            F.when(F.col("dup") == F.lit(True), F.lit(conflict_rule)).alias("rule")))
+        verdicts = _cut(verdicts.unionByName(decided.select("seq", "rule")))
+        applied = decided.where(F.col("rule").isNull()).select("owner", F.col("new_value").alias("value"))
+        overrides = _cut(overrides.join(applied.select("owner"), "owner", "left_anti").unionByName(applied))
+        pending = _cut(pending.join(decided, "seq", "left_anti"))
+    return verdicts
+
+
+def update_units(t: HospitalTables, api_request: DataFrame) -> Applied:
+    """Overwrite name, kind and beds of existing units (never insert); names stay unique."""
+    req = rq.requests_of(api_request, "update_unit").select(
+        "seq", rq.BODY, rq.long_field("unit_id").alias("unit_id"), rq.raw("name").alias("name"),
+        rq.raw("kind").alias("kind"), rq.int_field("beds").alias("beds"))
+    req = flag_in(req, "unit_id", t.units, "unit_id", "found")
+    static = rq.first_rule(
+        ("bad_json", ~rq.body_ok()),
+        ("missing_field", rq.any_missing("unit_id", "name", "kind", "beds")),
+        ("bad_value", rq.bad(F.col("unit_id"), "unit_id") | rq.bad(F.col("beds"), "beds")),
+        ("not_found", ~F.col("found")),
+        ("blank_name", rq.trimmed_blank(F.col("name"))),
+        ("bad_kind", ~F.col("kind").isin(*UNIT_KINDS)),
+        ("negative_beds", F.col("beds") < 0))
+    req = req.withColumn("static", static)
+    pending = req.where(F.col("static").isNull()).select(
+        "seq", F.col("unit_id").alias("owner"), F.col("name").alias("new_value"))
+    base = t.units.select(F.col("unit_id").alias("owner"), F.col("name").alias("value"))
+    settled = settle_unique_changes(pending, base, "duplicate_name").withColumnRenamed("rule", "dyn_rule")
+    req = settle(req.join(settled, "seq", "left").withColumn("rule", F.coalesce("static", "dyn_rule")))
+    last = (req.where(F.col("rule").isNull()).groupBy("unit_id")
+            .agg(F.max_by(F.struct("name", "kind", "beds"), "seq").alias("new")))
+    units = (t.units.join(last, "unit_id", "left")
+             .select("unit_id", F.coalesce("new.name", "name").alias("name"),
+                     F.coalesce("new.kind", "kind").alias("kind"), F.coalesce("new.beds", "beds").alias("beds")))
+    outcomes = req.select("seq", F.when(F.col("rule").isNull(), F.lit("updated")).otherwise(F.lit("rejected"))
+                          .alias("status"), "rule")
+    return Applied(outcomes, {"care_unit": units})
