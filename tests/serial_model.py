@@ -486,3 +486,82 @@ def update_units(api, units):
             names[as_int(d["unit_id"])] = text(d["name"])
         out[r["seq"]] = ("updated" if rule is None else "rejected", rule)
     return out
+
+
+DELETE_KEYS = {"person": "person_id", "patient": "patient_id", "professional": "person_id",
+               "allergy": "allergy_id", "care_unit": "unit_id", "med_procedure": "procedure_id",
+               "encounter": "encounter_id", "duty_shift": "shift_id", "admission": "admission_id"}
+
+
+def cascade_delete(api, tables):
+    """Delete requests one at a time; tables maps name -> list of row dicts."""
+    present = {name: {r[key] for r in tables[name] if r[key] is not None} for name, key in DELETE_KEYS.items()}
+    pairs = {(r["encounter_id"], r["procedure_id"]) for r in tables["performed"]}
+    enc = {r["encounter_id"]: r for r in tables["encounter"]}
+    adm = {r["admission_id"]: r for r in tables["admission"]}
+    shifts = {r["shift_id"]: r for r in tables["duty_shift"]}
+    allergies = {r["patient_id"]: set(r["allergy_ids"] or []) for r in tables["patient"]}
+    out = {}
+    for r in requests(api, "delete_row"):
+        d = body(r["body"])
+        if d is None or missing(d, "table") or missing(d, "key") or bad(d, "key", as_int) \
+                or text(d["table"]) not in DELETE_KEYS:
+            out[r["seq"]] = "rejected"
+            continue
+        table, key = text(d["table"]), as_int(d["key"])
+        if key not in present[table]:
+            out[r["seq"]] = "not_found"
+            continue
+        rows, blockers = [(table, key)], []
+        live_enc = [e for e in enc.values() if e["encounter_id"] in present["encounter"]]
+        if table in ("person", "patient") and key in present["patient"]:
+            rows.append(("patient", key))
+            rows += [("admission", a) for a, v in adm.items() if v["patient_id"] == key and a in present["admission"]]
+            blockers += [e for e in live_enc if e["patient_id"] == key]
+        if table in ("person", "professional") and key in present["professional"]:
+            rows.append(("professional", key))
+            rows += [("duty_shift", s) for s, v in shifts.items()
+                     if key in (v["resident_id"], v["preceptor_id"]) and s in present["duty_shift"]]
+            blockers += [e for e in live_enc if key in (e["resident_id"], e["preceptor_id"])]
+        if table == "care_unit":
+            rows += [("duty_shift", s) for s, v in shifts.items() if v["unit_id"] == key and s in present["duty_shift"]]
+            blockers += [e for e in live_enc if e["unit_id"] == key]
+            blockers += [a for a, v in adm.items() if v["unit_id"] == key and a in present["admission"]]
+        if table == "med_procedure":
+            blockers += [p for p in pairs if p[1] == key]
+        if table == "allergy":
+            blockers += [p for p, al in allergies.items() if key in al and p in present["patient"]]
+        if blockers:
+            out[r["seq"]] = "restricted"
+            continue
+        for name, k in rows:
+            present[name].discard(k)
+        if table == "encounter":
+            for p in [p for p in pairs if p[0] == key]:
+                pairs.discard(p)
+        out[r["seq"]] = "deleted"
+    return out
+
+
+def cascade_rekey(api, tables):
+    keys = {"person": "person_id", "care_unit": "unit_id", "med_procedure": "procedure_id",
+            "encounter": "encounter_id", "allergy": "allergy_id", "duty_shift": "shift_id",
+            "admission": "admission_id"}
+    present = {name: {r[key] for r in tables[name] if r[key] is not None} for name, key in keys.items()}
+    out = {}
+    for r in requests(api, "rekey_row"):
+        d = body(r["body"])
+        if d is None or any(missing(d, f) for f in ["table", "old_id", "new_id"]) \
+                or bad(d, "old_id", as_int) or bad(d, "new_id", as_int) or text(d["table"]) not in keys:
+            out[r["seq"]] = "rejected"
+            continue
+        table, old, new = text(d["table"]), as_int(d["old_id"]), as_int(d["new_id"])
+        if old not in present[table]:
+            out[r["seq"]] = "not_found"
+        elif new in present[table]:
+            out[r["seq"]] = "key_taken"
+        else:
+            present[table].discard(old)
+            present[table].add(new)
+            out[r["seq"]] = "rekeyed"
+    return out

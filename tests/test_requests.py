@@ -126,3 +126,23 @@ def test_update_units(case):
     want = model.update_units(api, rows(folder, "care_unit"))
     got = {r.seq: (r.status, r.rule) for r in rounds.update_units(t, t.api_request).outcomes.collect()}
     assert got == want
+
+
+TABLES = ["person", "patient", "professional", "allergy", "care_unit", "med_procedure", "encounter", "performed",
+          "duty_shift", "admission"]
+
+
+def test_cascade_delete(case):
+    from wardlake.operators import cascade
+    folder, t, api = case
+    want = model.cascade_delete(api, {n: rows(folder, n) for n in TABLES})
+    got = {r.seq: r.status for r in cascade.cascade_delete(t, t.api_request).outcomes.collect()}
+    assert got == want
+
+
+def test_cascade_rekey(case):
+    from wardlake.operators import cascade
+    folder, t, api = case
+    want = model.cascade_rekey(api, {n: rows(folder, n) for n in TABLES})
+    got = {r.seq: r.status for r in cascade.cascade_rekey(t, t.api_request).outcomes.collect()}
+    assert got == want

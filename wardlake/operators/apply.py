@@ -455,7 +455,29 @@ def patch_patients(t: HospitalTables, api_request: DataFrame) -> Applied:
     person = (t.person.join(latest.select(F.col("patient_id").alias("person_id"), F.col("address").alias("n_addr")),
                             "person_id", "left")
               .withColumn("address", patched("address", "n_addr", True)).drop("n_addr"))
-    return Applied(_outcome(req, "updated"), {"patient": patient, "person": person, "allergy": dictionary})
+    replaced = (lists.select("patient_id").join(links.select("patient_id", "allergy_ids"), "patient_id", "left")
+                .select("patient_id", F.coalesce("allergy_ids", F.array().cast("array<bigint>")).alias("allergy_ids")))
+    return Applied(_outcome(req, "updated"), {"patient": patient, "person": person, "allergy": dictionary,
+                                              "allergy_sets": replaced})
+
+
+def sync_allergies(t: HospitalTables, api_request: DataFrame) -> Applied:
+    """Replace the allergy sets of patients whose applied patch carries a list.
+
+    Names are trimmed of white space, blanks dropped and repeats removed
+    (case-sensitively); unseen names join the dictionary with new ids. Output: one
+    row per replaced patient with the new ids and names (sorted by name).
+    """
+    patched = patch_patients(t, api_request)
+    sets = patched.tables["allergy_sets"]
+    dictionary = patched.tables["allergy"]
+    named = (sets.select("patient_id", F.explode_outer("allergy_ids").alias("allergy_id"))
+             .join(dictionary, "allergy_id", "left")
+             .groupBy("patient_id")
+             .agg(F.array_sort(F.collect_list(F.struct("name", "allergy_id"))).alias("pairs"))
+             .select("patient_id", F.transform("pairs", lambda p: p["allergy_id"]).alias("allergy_ids"),
+                     F.transform("pairs", lambda p: p["name"]).alias("allergies")))
+    return Applied(named, {"allergy": dictionary, "patient": patched.tables["patient"]})
 
 
 # --------------------------------------------------------------------------- encounters

@@ -118,3 +118,45 @@ def apply_versioned_updates(spark: SparkSession, source: str) -> DataFrame:
 
 def reschedule_shifts(spark: SparkSession, source: str) -> DataFrame:
     return _run(spark, source, "reschedule_shifts", sequential.reschedule_shifts)
+
+
+def update_units(spark: SparkSession, source: str) -> DataFrame:
+    return _run(spark, source, "update_units", rounds.update_units)
+
+
+def sync_allergies(spark: SparkSession, source: str) -> DataFrame:
+    """New allergy sets of patients whose applied patch carries a list; dictionary written too."""
+    return _run(spark, source, "sync_allergies", apply.sync_allergies)
+
+
+#: Operations whose rejections are explained, with the operator that judges them.
+EXPLAINED_OPS = {
+    "add_unit": apply.add_units, "add_performed": apply.add_performed, "admit_patient": apply.admit_patients,
+    "discharge_patient": apply.discharge_patients, "add_shift": apply.add_shifts,
+    "register_patient": apply.register_patients, "patch_patient": apply.patch_patients,
+    "add_encounter": apply.encounter_bundles, "reschedule_shift": sequential.reschedule_shifts,
+}
+
+
+def explain_rejections(spark: SparkSession, source: str) -> DataFrame:
+    """Every rejected request of the explained operations with a readable message and remedy."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from wardlake.operators import messages
+
+    t = _t(spark, source)
+    parts = [op(t, t.api_request).outcomes.select(F.lit(name).alias("op"), "seq", "status", "rule")
+             for name, op in EXPLAINED_OPS.items()]
+    return messages.explain(reduce(lambda a, b: a.unionByName(b), parts))
+
+
+def cascade_delete(spark: SparkSession, source: str) -> DataFrame:
+    from wardlake.operators import cascade
+    return _run(spark, source, "cascade_delete", cascade.cascade_delete)
+
+
+def cascade_rekey(spark: SparkSession, source: str) -> DataFrame:
+    from wardlake.operators import cascade
+    return _run(spark, source, "cascade_rekey", cascade.cascade_rekey)
