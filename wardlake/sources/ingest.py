@@ -12,14 +12,29 @@ from wardlake.schema import SCHEMAS, TABLE_NAMES
 from wardlake.sources.tables import read_table
 
 
-def typed_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The declared-schema scan with legacy defaults applied (a NULL shift version means 1)."""
-    df = read_table(spark, source, name)
+def evolve_schema(df: DataFrame, name: str) -> DataFrame:
+    """Bring rows written by an older layout up to the declared schema.
+
+    Columns added later (an encounter's unit, a line's start time, a procedure's
+    stored mean, a shift's version) are added as typed NULLs when absent, other
+    columns are cast to their declared types, and a missing or NULL shift version
+    becomes 1. Applying it to rows already in the current layout changes nothing.
+    """
+    schema = SCHEMAS[name]
+    present = set(df.columns)
+    cols = [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    df = df.select(*cols)
     if name == "duty_shift":
         df = df.withColumn("version", F.coalesce(F.col("version"), F.lit(1)))
     return df
 
 
+def typed_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """The declared-schema scan with legacy defaults applied (a NULL shift version means 1)."""
+    return evolve_schema(read_table(spark, source, name), name)
+
+
 def write_clean_table(df: DataFrame, name: str, target: str) -> None:
     """Write one table once per distinct row; encounters are partitioned by calendar month."""
     clean = df.distinct()
