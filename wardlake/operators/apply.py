@@ -495,7 +495,8 @@ def encounter_bundles(t: HospitalTables, api_request: DataFrame) -> Applied:
         rq.raw("procedures").alias("procs_json"))
     procs_given = (F.col("op") == "add_encounter_bundle") & F.col("procs_json").isNotNull()
     procs_array = F.ltrim(F.col("procs_json")).startswith("[")
-    req = req.withColumn("procs", F.when(procs_given & procs_array, F.from_json("procs_json", _LINE_SCHEMA)))
+    # parsed once: the line facts and the verdicts below both read these rows
+    req = settle(req.withColumn("procs", F.when(procs_given & procs_array, F.from_json("procs_json", _LINE_SCHEMA))))
     # Per-request line facts, from one explode of the (small) line arrays.
     lines = req.select("seq", F.posexplode("procs").alias("pos", "line")).select(
         "seq", "pos", F.col("line").alias("l"),
