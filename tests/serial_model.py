@@ -565,3 +565,29 @@ def cascade_rekey(api, tables):
             present[table].add(new)
             out[r["seq"]] = "rekeyed"
     return out
+
+
+def sync_allergies(api, patients, allergies):
+    """Last applied allergy list per patient, with the dictionary grown one name at a time."""
+    by_name = {}
+    for a in sorted(allergies, key=lambda a: a["allergy_id"]):
+        by_name.setdefault(a["name"], a["allergy_id"])
+    next_id = max(a["allergy_id"] for a in allergies)
+    statuses = patch_patients(api, patients)
+    latest = {}
+    for r in requests(api, "patch_patient"):
+        d = body(r["body"])
+        if statuses[r["seq"]][0] != "updated" or d.get("allergies") is None:
+            continue
+        names = d["allergies"] if isinstance(d["allergies"], list) else []
+        cleaned = []
+        for n in names:
+            n = text(n).strip() if n is not None else ""
+            if n and n not in cleaned:
+                cleaned.append(n)
+        for n in cleaned:
+            if n not in by_name:
+                next_id += 1
+                by_name[n] = next_id
+        latest[as_int(d["patient_id"])] = sorted(cleaned)
+    return {p: (tuple(by_name[n] for n in names), tuple(names)) for p, names in latest.items()}

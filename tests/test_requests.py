@@ -146,3 +146,11 @@ def test_cascade_rekey(case):
     want = model.cascade_rekey(api, {n: rows(folder, n) for n in TABLES})
     got = {r.seq: r.status for r in cascade.cascade_rekey(t, t.api_request).outcomes.collect()}
     assert got == want
+
+
+def test_sync_allergies(case):
+    folder, t, api = case
+    want = model.sync_allergies(api, rows(folder, "patient"), rows(folder, "allergy"))
+    got = {r.patient_id: (tuple(r.allergy_ids), tuple(r.allergies))
+           for r in apply.sync_allergies(t, t.api_request).outcomes.collect()}
+    assert got == want

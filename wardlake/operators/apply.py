@@ -342,7 +342,8 @@ def allergy_lists(t: HospitalTables, requests: DataFrame) -> tuple[DataFrame, Da
     """
     named = requests.select("seq", "patient_id", F.posexplode("names").alias("pos", "name"))
     known = t.allergy.select("allergy_id", "name")
-    unseen = (named.join(known, "name", "left_anti").groupBy("name").agg(F.min("seq").alias("first_seq")))
+    unseen = (named.join(known, "name", "left_anti").groupBy("name")
+              .agg(F.min(F.struct("seq", "pos")).alias("first_use")))
     ranked = _rank_new_names(unseen, known)
     dictionary = known.unionByName(ranked.select("allergy_id", "name"))
     first_id = dictionary.groupBy("name").agg(F.min("allergy_id").alias("allergy_id"))
@@ -354,9 +355,9 @@ def allergy_lists(t: HospitalTables, requests: DataFrame) -> tuple[DataFrame, Da
 
 
 def _rank_new_names(unseen: DataFrame, known: DataFrame) -> DataFrame:
-    """Dense ids for unseen names ordered by (first seq, name); one row per name."""
+    """Dense ids for unseen names in order of first use (request seq, then list position)."""
     # unseen names are few (a bounded dictionary), so one ordered window over them is cheap
-    order = Window.orderBy("first_seq", "name")
+    order = Window.orderBy("first_use")
     high = known.agg(F.coalesce(F.max("allergy_id"), F.lit(0)).cast("long").alias("__high"))
     return (unseen.crossJoin(F.broadcast(high))
             .select("name", (F.col("__high") + F.row_number().over(order)).alias("allergy_id")))
@@ -474,7 +475,8 @@ def sync_allergies(t: HospitalTables, api_request: DataFrame) -> Applied:
     named = (sets.select("patient_id", F.explode_outer("allergy_ids").alias("allergy_id"))
              .join(dictionary, "allergy_id", "left")
              .groupBy("patient_id")
-             .agg(F.array_sort(F.collect_list(F.struct("name", "allergy_id"))).alias("pairs"))
+             .agg(F.array_sort(F.collect_list(F.when(F.col("allergy_id").isNotNull(),
+                                                     F.struct("name", "allergy_id")))).alias("pairs"))
              .select("patient_id", F.transform("pairs", lambda p: p["allergy_id"]).alias("allergy_ids"),
                      F.transform("pairs", lambda p: p["name"]).alias("allergies")))
     return Applied(named, {"allergy": dictionary, "patient": patched.tables["patient"]})
