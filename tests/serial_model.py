@@ -591,3 +591,48 @@ def sync_allergies(api, patients, allergies):
                 by_name[n] = next_id
         latest[as_int(d["patient_id"])] = sorted(cleaned)
     return {p: (tuple(by_name[n] for n in names), tuple(names)) for p, names in latest.items()}
+
+
+def reschedule_shifts(api, roster, professionals):
+    residents = {p["person_id"] for p in professionals if p["residency_year"] is not None}
+    shifts = {s["shift_id"]: [s["resident_id"], s["unit_id"], s["weekday"], s["period"]] for s in roster}
+    out = {}
+    fields = ["resident_id", "from_weekday", "from_period", "to_weekday", "to_period"]
+    for r in requests(api, "reschedule_shift"):
+        d = body(r["body"])
+        if d is None:
+            out[r["seq"]] = ("rejected", "bad_json", 0)
+            continue
+        if any(missing(d, f) for f in fields):
+            out[r["seq"]] = ("rejected", "missing_field", 0)
+            continue
+        if bad(d, "resident_id", as_int):
+            out[r["seq"]] = ("rejected", "bad_value", 0)
+            continue
+        res = as_int(d["resident_id"])
+        src = (text(d["from_weekday"]), text(d["from_period"]))
+        dst = (text(d["to_weekday"]), text(d["to_period"]))
+        mine = {sid: v for sid, v in shifts.items() if v[0] == res}
+        moving = [sid for sid, v in mine.items() if (v[2], v[3]) == src]
+        target_units = {v[1] for v in mine.values() if (v[2], v[3]) == dst}
+        moving_units = {mine[sid][1] for sid in moving}
+        if res not in residents:
+            rule = "unknown_resident"
+        elif dst[0] not in DAYS:
+            rule = "bad_weekday"
+        elif dst[1] not in PERIODS:
+            rule = "bad_period"
+        elif src == dst:
+            rule = "same_slot"
+        elif not moving:
+            rule = "no_source_shift"
+        elif moving_units & target_units:
+            rule = "conflict"
+        elif target_units or len(moving_units) > 1:
+            rule = "overlap"
+        else:
+            rule = None
+            for sid in moving:
+                shifts[sid][2], shifts[sid][3] = dst
+        out[r["seq"]] = ("moved" if rule is None else "rejected", rule, 0 if rule else len(moving))
+    return out

@@ -154,3 +154,11 @@ def test_sync_allergies(case):
     got = {r.patient_id: (tuple(r.allergy_ids), tuple(r.allergies))
            for r in apply.sync_allergies(t, t.api_request).outcomes.collect()}
     assert got == want
+
+
+def test_reschedule_shifts(case):
+    from wardlake.operators import sequential
+    folder, t, api = case
+    want = model.reschedule_shifts(api, rows(folder, "duty_shift"), rows(folder, "professional"))
+    got = {r.seq: (r.status, r.rule, r.moved) for r in sequential.reschedule_shifts(t, t.api_request).outcomes.collect()}
+    assert got == want
