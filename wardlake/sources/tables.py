@@ -23,6 +23,30 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str, source_table: str | None = None,
+                    properties: dict[str, str] | None = None, partitions: int = 64) -> DataFrame:
+    """Read one table from a relational database, split into ranges of its key.
+
+    The key's bounds come from one small aggregate query; rows outside them are
+    still read (the first and last ranges are open), so the split only balances the
+    work. Timestamps without time zone stay wall-clock values. Columns are then
+    brought to the declared schema.
+    """
+    from wardlake.sources.ingest import evolve_schema
+
+    key = SCHEMAS[name].fieldNames()[0]
+    table = source_table or name
+    props = {"preferTimestampNTZ": "true", **(properties or {})}
+    bounds = (spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
+                              properties=props).first())
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, table, properties=props)
+    else:
+        df = spark.read.jdbc(url, table, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                             numPartitions=partitions, properties=props)
+    return evolve_schema(df, name)
+
+
 class HospitalTables:
     """Lazy bundle of the hospital tables found under one folder.
 
