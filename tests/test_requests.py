@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import serial_model as model
-from tests.conftest import data_root, scale_dir
+from tests.conftest import data_root
 from wardlake.operators import apply, intake
 from wardlake.sources.tables import HospitalTables
 

@@ -202,7 +202,7 @@ def cascade_rekey(t: HospitalTables, api_request: DataFrame) -> Applied:
 
     Settled in seq order in rounds on the (table, old) and (table, new) keys, so a
     chain of changes (a to b, then b to c) and a key freed by an earlier change are
-    judged as they would be one at a time. Outcomes: rekeyed, not_found, key_taken,
+    decided as they would be one at a time. Outcomes: rekeyed, not_found, key_taken,
     rejected.
     """
     req = rq.requests_of(api_request, "rekey_row").select(
@@ -227,9 +227,9 @@ def cascade_rekey(t: HospitalTables, api_request: DataFrame) -> Applied:
     while not pending.isEmpty():
         ready = pending.join(_earliest_on_keys(pending, ["ko", "kn"]), "seq", "left_semi")
         now = existing.join(removed, "k", "left_anti").unionByName(added).distinct().withColumn("here", F.lit(True))
-        judged = (ready.join(now.withColumnRenamed("k", "ko").withColumnRenamed("here", "old_here"), "ko", "left")
+        looked_up = (ready.join(now.withColumnRenamed("k", "ko").withColumnRenamed("here", "old_here"), "ko", "left")
                   .join(now.withColumnRenamed("k", "kn").withColumnRenamed("here", "new_here"), "kn", "left"))
-        decided = settle(judged.select(
+        decided = settle(looked_up.select(
             "seq", "table", "old_id", "new_id", "ko", "kn",
             F.when(F.col("old_here").isNull(), F.lit("not_found"))
             .when(F.col("new_here").isNotNull(), F.lit("key_taken")).otherwise(F.lit("rekeyed")).alias("status")))

@@ -27,9 +27,6 @@ from wardlake.sources.tables import HospitalTables
 _NATIONAL_ID = r"\A[0-9]{11}\z"
 
 
-_cut = settle
-
-
 def _earliest_on_keys(pending: DataFrame, key_cols: list[str]) -> DataFrame:
     """Seqs of pending requests that are the earliest pending request on every non-NULL key.
 
@@ -81,7 +78,7 @@ def register_staff(t: HospitalTables, api_request: DataFrame, as_of: dt.date = R
     req = flag_in(req, "license_no", t.professional, "license_no", "lic_held")
     spark = api_request.sparkSession
 
-    pending = _cut(req.where(F.col("static").isNull() & ~F.col("nid_held")).select(
+    pending = settle(req.where(F.col("static").isNull() & ~F.col("nid_held")).select(
         "seq", F.concat(F.lit("n:"), "national_id").alias("nid"), F.concat(F.lit("l:"), "license_no").alias("lic"),
         "lic_held"))
     taken = spark.createDataFrame([], "k string")
@@ -94,12 +91,12 @@ def register_staff(t: HospitalTables, api_request: DataFrame, as_of: dt.date = R
                    .select("seq", "nid", "lic", rq.first_rule(
                        ("duplicate_national_id", F.col("nid_taken")),
                        ("duplicate_license", F.col("lic_held") | F.col("lic_taken"))).alias("rule")))
-        decided = _cut(decided)
+        decided = settle(decided)
         verdicts.append(decided.select("seq", "rule"))
         won = decided.where(F.col("rule").isNull())
-        taken = _cut(taken.unionByName(won.select(F.col("nid").alias("k")))
+        taken = settle(taken.unionByName(won.select(F.col("nid").alias("k")))
                      .unionByName(won.select(F.col("lic").alias("k"))))
-        pending = _cut(pending.join(decided, "seq", "left_anti"))
+        pending = settle(pending.join(decided, "seq", "left_anti"))
     settled = spark.createDataFrame([], "seq long, dyn_rule string")
     for v in verdicts:
         settled = settled.unionByName(v.withColumnRenamed("rule", "dyn_rule"))
@@ -197,7 +194,7 @@ def settle_unique_changes(pending: DataFrame, base: DataFrame, conflict_rule: st
     owner holds now. Returns (seq, rule) with rule NULL for applied requests.
     """
     spark = pending.sparkSession
-    pending = _cut(pending)
+    pending = settle(pending)
     overrides = spark.createDataFrame([], "owner long, value string")
     verdicts = spark.createDataFrame([], "seq long, rule string")
     while not pending.isEmpty():
@@ -217,13 +214,13 @@ def settle_unique_changes(pending: DataFrame, base: DataFrame, conflict_rule: st
         clash = (ready.join(holders.withColumnRenamed("owner", "holder").withColumnRenamed("value", "new_value"),
                             "new_value")
                  .where(F.col("holder") != F.col("owner")).select("seq").distinct().withColumn("dup", F.lit(True)))
-        decided = _cut(ready.join(clash, "seq", "left").select(
+        decided = settle(ready.join(clash, "seq", "left").select(
             "seq", "owner", "new_value",
             F.when(F.col("dup") == F.lit(True), F.lit(conflict_rule)).alias("rule")))
-        verdicts = _cut(verdicts.unionByName(decided.select("seq", "rule")))
+        verdicts = settle(verdicts.unionByName(decided.select("seq", "rule")))
         applied = decided.where(F.col("rule").isNull()).select("owner", F.col("new_value").alias("value"))
-        overrides = _cut(overrides.join(applied.select("owner"), "owner", "left_anti").unionByName(applied))
-        pending = _cut(pending.join(decided, "seq", "left_anti"))
+        overrides = settle(overrides.join(applied.select("owner"), "owner", "left_anti").unionByName(applied))
+        pending = settle(pending.join(decided, "seq", "left_anti"))
     return verdicts
 
 

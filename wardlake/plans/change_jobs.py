@@ -6,9 +6,12 @@ their input); the returned frame is the written outcome table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.operators import apply, intake, rounds, sequential
+from wardlake.operators import apply, cascade, intake, messages, rounds, sequential
 from wardlake.operators.apply import Applied
 from wardlake.session import fresh_dir
 from wardlake.sources.tables import HospitalTables
@@ -129,7 +132,7 @@ def sync_allergies(spark: SparkSession, source: str) -> DataFrame:
     return _run(spark, source, "sync_allergies", apply.sync_allergies)
 
 
-#: Operations whose rejections are explained, with the operator that judges them.
+#: Operations whose rejections are explained, with the operator that decides them.
 EXPLAINED_OPS = {
     "add_unit": apply.add_units, "add_performed": apply.add_performed, "admit_patient": apply.admit_patients,
     "discharge_patient": apply.discharge_patients, "add_shift": apply.add_shifts,
@@ -140,23 +143,16 @@ EXPLAINED_OPS = {
 
 def explain_rejections(spark: SparkSession, source: str) -> DataFrame:
     """Every rejected request of the explained operations with a readable message and remedy."""
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
-    from wardlake.operators import messages
-
     t = _t(spark, source)
     parts = [op(t, t.api_request).outcomes.select(F.lit(name).alias("op"), "seq", "status", "rule")
              for name, op in EXPLAINED_OPS.items()]
-    return messages.explain(reduce(lambda a, b: a.unionByName(b), parts))
+    return messages.explain(reduce(lambda a, b: a.unionByName(b), parts)).select(
+        "op", "seq", "status", "rule", "message", "hint")
 
 
 def cascade_delete(spark: SparkSession, source: str) -> DataFrame:
-    from wardlake.operators import cascade
     return _run(spark, source, "cascade_delete", cascade.cascade_delete)
 
 
 def cascade_rekey(spark: SparkSession, source: str) -> DataFrame:
-    from wardlake.operators import cascade
     return _run(spark, source, "cascade_rekey", cascade.cascade_rekey)
