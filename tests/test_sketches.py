@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import duck_with_tables, scale_dir
+import os
+
+from tests.conftest import data_root, duck_with_tables, scale_dir
 from wardlake.plans import data_jobs
 
 EXACT_DISTINCT = """
@@ -19,9 +21,13 @@ FROM (SELECT DISTINCT encounter_id, unit_id, duration_minutes FROM encounter) GR
 """
 
 
-@pytest.mark.parametrize("sf", ["0.001", "0.01"])
+def _folder(sf):
+    return os.path.join(data_root(), "odd") if sf == "odd" else scale_dir(sf)
+
+
+@pytest.mark.parametrize("sf", ["0.001", "0.01", "odd"])
 def test_distinct_patients_within_bounds(spark, sf):
-    folder = scale_dir(sf)
+    folder = _folder(sf)
     exact = {(r[0], r[1]): (r[2], r[3])
              for r in duck_with_tables(folder, ["encounter"]).execute(EXACT_DISTINCT).fetchall()}
     got = {(r.month, r.unit_id): (r.encounters, r.patients_estimate)
@@ -41,9 +47,9 @@ def _nearest_rank(values: list[int], q_num: int, q_den: int) -> int:
     return values[max(rank, 1) - 1]
 
 
-@pytest.mark.parametrize("sf", ["0.001", "0.01"])
+@pytest.mark.parametrize("sf", ["0.001", "0.01", "odd"])
 def test_duration_quantiles_within_bounds(spark, sf):
-    folder = scale_dir(sf)
+    folder = _folder(sf)
     exact = {r[0]: [v for v in r[1] if v is not None]
              for r in duck_with_tables(folder, ["encounter"]).execute(EXACT_DURATIONS).fetchall()}
     got = {r.unit_id: r for r in data_jobs.approx_duration_quantiles(spark, folder).collect()}
