@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import requests as rq
@@ -356,11 +356,9 @@ def allergy_lists(t: HospitalTables, requests: DataFrame) -> tuple[DataFrame, Da
 
 def _rank_new_names(unseen: DataFrame, known: DataFrame) -> DataFrame:
     """Dense ids for unseen names in order of first use (request seq, then list position)."""
-    # unseen names are few (a bounded dictionary), so one ordered window over them is cheap
-    order = Window.orderBy("first_use")
-    high = known.agg(F.coalesce(F.max("allergy_id"), F.lit(0)).cast("long").alias("__high"))
-    return (unseen.crossJoin(F.broadcast(high))
-            .select("name", (F.col("__high") + F.row_number().over(order)).alias("allergy_id")))
+    order = unseen.select("name", F.col("first_use.seq").alias("first_seq"), F.col("first_use.pos").alias("first_pos"))
+    return dense_rank_after(order, "first_seq", high_water(known, "allergy_id"), "allergy_id",
+                            then_by=["first_pos"]).select("name", "allergy_id")
 
 
 def _as_bool(text: Column) -> Column:
