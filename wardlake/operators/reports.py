@@ -132,10 +132,28 @@ def encounter_log(t: HospitalTables) -> DataFrame:
                     "preceptor"))
 
 
+def newest_encounter_keys(encounters: DataFrame, n: int) -> DataFrame:
+    """The n newest distinct (encounter_id, occurred_at) keys, ties to the higher id.
+
+    Copies of an encounter share its key, so when the m newest rows hold n distinct
+    ids they are exactly the n newest encounters. Each try is a per-partition top-m
+    (no shuffle of the table); m doubles until enough distinct ids appear or the
+    table is exhausted.
+    """
+    keys = encounters.select("encounter_id", "occurred_at").where(F.col("encounter_id").isNotNull())
+    order = [F.desc("occurred_at"), F.desc("encounter_id")]
+    m = n
+    while True:
+        rows = keys.orderBy(*order).limit(m)
+        found = rows.distinct()
+        if found.count() >= n or rows.count() < m:
+            return found.orderBy(*order).limit(n)
+        m *= 2
+
+
 def recent_encounters(t: HospitalTables, n: int = 10) -> DataFrame:
     """The n newest encounters (ties: higher id) with names; position is the rank."""
-    top = (t.encounter.select("encounter_id", "occurred_at").distinct()
-           .orderBy(F.desc("occurred_at"), F.desc("encounter_id")).limit(n))
+    top = newest_encounter_keys(t.encounter, n)
     ranked = top.withColumn("position", F.row_number().over(
         Window.orderBy(F.desc("occurred_at"), F.desc("encounter_id"))).cast("int"))
     enc = (t.encounter.join(F.broadcast(ranked.select("encounter_id", "position")), "encounter_id")
