@@ -437,13 +437,15 @@ def versioned_updates(api, roster, professionals):
     for r in requests(api, "update_shift_version"):
         d = body(r["body"])
         fields = ["shift_id", "expected_version", "preceptor_id"]
+        known = d is not None and as_int(d.get("shift_id")) in state
+        current = state[as_int(d["shift_id"])][0] if known else None
         if d is None:
             out[r["seq"]] = ("rejected", "bad_json", None)
         elif any(missing(d, f) for f in fields):
-            out[r["seq"]] = ("rejected", "missing_field", None)
+            out[r["seq"]] = ("rejected", "missing_field", current)
         elif bad(d, "shift_id", as_int) or bad(d, "expected_version", lambda v: as_int(v, INT_MAX)) \
                 or bad(d, "preceptor_id", as_int):
-            out[r["seq"]] = ("rejected", "bad_value", None)
+            out[r["seq"]] = ("rejected", "bad_value", current)
         elif as_int(d["shift_id"]) not in state:
             out[r["seq"]] = ("rejected", "not_found", None)
         else:

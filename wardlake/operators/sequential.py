@@ -61,7 +61,9 @@ def _version_step(state, row):
         return {"version": int(row["version"]), "preceptor": None if preceptor is None else int(preceptor)}, []
     rule = None
     version = state["version"]
-    if int(row["expected_version"]) != version:
+    if _none(row["static"]) is not None:  # a field check failed: nothing changes, the version is reported
+        rule = row["static"]
+    elif int(row["expected_version"]) != version:
         rule = "version_conflict"
     elif not row["preceptor_ok"]:
         rule = "unknown_preceptor"
@@ -93,16 +95,20 @@ def versioned_updates(t: HospitalTables, api_request: DataFrame) -> Applied:
          | rq.bad(F.col("preceptor_id"), "preceptor_id")),
         ("not_found", ~F.col("found")))
     req = req.withColumn("static", static)
-    chained = req.where(F.col("static").isNull()).select(
-        F.lit(1).alias("kind"), "seq", "shift_id", "expected_version", "preceptor_id", "preceptor_ok",
+    # requests naming an existing shift go through its chain, even when a field check failed
+    on_shift = F.col("shift_id").isNotNull() & F.col("found") & (F.col("static").isNull()
+                                                                 | F.col("static").isin("missing_field", "bad_value"))
+    req = req.withColumn("on_shift", on_shift)
+    chained = req.where("on_shift").select(
+        F.lit(1).alias("kind"), "seq", "shift_id", "expected_version", "preceptor_id", "preceptor_ok", "static",
         F.lit(None).cast("int").alias("version"))
     shifts = t.duty_shift.join(chained.select("shift_id").distinct(), "shift_id", "left_semi").select(
         F.lit(0).alias("kind"), F.lit(None).cast("long").alias("seq"), "shift_id",
         F.lit(None).cast("int").alias("expected_version"), "preceptor_id", F.lit(True).alias("preceptor_ok"),
-        F.coalesce("version", F.lit(1)).alias("version"))
+        F.lit(None).cast("string").alias("static"), F.coalesce("version", F.lit(1)).alias("version"))
     folded = settle(fold_in_order(shifts.unionByName(chained), "shift_id", ["kind", "seq"], _version_step,
                                   _VERSION_SCHEMA))
-    rejected = req.where(F.col("static").isNotNull()).select(
+    rejected = req.where(~F.col("on_shift")).select(
         "seq", F.lit("rejected").alias("status"), F.col("static").alias("rule"),
         F.lit(None).cast("int").alias("version"))
     outcomes = folded.select("seq", "status", "rule", "version").unionByName(rejected)
