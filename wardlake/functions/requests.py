@@ -26,8 +26,9 @@ def requests_of(api_request: DataFrame, *ops: str) -> DataFrame:
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a string map, or NULL when it is not a JSON object."""
-    is_object = F.ltrim(body).startswith("{")
+    """The body as a string map, or NULL when it is not one JSON object (text after it counts as malformed)."""
+    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
+    is_object = trimmed.startswith("{") & trimmed.endswith("}")
     return F.when(is_object, F.from_json(body, "map<string,string>"))
 
 
