@@ -638,3 +638,56 @@ def reschedule_shifts(api, roster, professionals):
                 shifts[sid][2], shifts[sid][3] = dst
         out[r["seq"]] = ("moved" if rule is None else "rejected", rule, 0 if rule else len(moving))
     return out
+
+
+def encounter_bundles(api, encounters, patients, professionals, units, procedures):
+    known_p = {p["patient_id"] for p in patients}
+    res = {p["person_id"] for p in professionals if p["residency_year"] is not None}
+    pre = {p["person_id"] for p in professionals if p["degree"] is not None}
+    known_u = {u["unit_id"] for u in units}
+    procs = {p["procedure_id"] for p in procedures}
+    next_id = max(e["encounter_id"] for e in encounters)
+    long_ = as_int
+
+    def int_(v):
+        return as_int(v, INT_MAX)
+
+    out = {}
+    for r in requests(api, "add_encounter", "add_encounter_bundle"):
+        d = body(r["body"])
+        rule = None
+        if d is None:
+            rule = "bad_json"
+        else:
+            lines = d.get("procedures") if r["op"] == "add_encounter_bundle" else None
+            line_list = lines if isinstance(lines, list) else []
+            required = ["occurred_at", "duration_minutes", "patient_id", "resident_id", "preceptor_id"]
+            line_fields = ["procedure_id", "quantity", "actual_minutes"]
+            if any(missing(d, f) for f in required) or any(
+                    not isinstance(x, dict) or any(missing(x, f) for f in line_fields) for x in line_list):
+                rule = "missing_field"
+            elif (bad(d, "occurred_at", as_ts) or bad(d, "duration_minutes", int_)
+                  or any(bad(d, f, long_) for f in ["patient_id", "resident_id", "preceptor_id", "unit_id"])
+                  or int_(d["duration_minutes"]) <= 0 or (lines is not None and not isinstance(lines, list))
+                  or any(bad(x, "procedure_id", long_) or bad(x, "quantity", int_) or bad(x, "actual_minutes", int_)
+                         or bad(x, "started_at", as_ts) or int_(x["quantity"]) <= 0 or int_(x["actual_minutes"]) <= 0
+                         for x in line_list)):
+                rule = "bad_value"
+            elif long_(d["patient_id"]) not in known_p:
+                rule = "unknown_patient"
+            elif long_(d["resident_id"]) not in res:
+                rule = "unknown_resident"
+            elif long_(d["preceptor_id"]) not in pre:
+                rule = "unknown_preceptor"
+            elif not missing(d, "unit_id") and long_(d["unit_id"]) not in known_u:
+                rule = "unknown_unit"
+            elif any(long_(x["procedure_id"]) not in procs for x in line_list):
+                rule = "unknown_procedure"
+            elif len({long_(x["procedure_id"]) for x in line_list}) < len(line_list):
+                rule = "repeated_line"
+        if rule:
+            out[r["seq"]] = ("rejected", rule, None)
+        else:
+            next_id += 1
+            out[r["seq"]] = ("created", None, next_id)
+    return out

@@ -162,3 +162,12 @@ def test_reschedule_shifts(case):
     want = model.reschedule_shifts(api, rows(folder, "duty_shift"), rows(folder, "professional"))
     got = {r.seq: (r.status, r.rule, r.moved) for r in sequential.reschedule_shifts(t, t.api_request).outcomes.collect()}
     assert got == want
+
+
+def test_encounter_bundles(case):
+    folder, t, api = case
+    want = model.encounter_bundles(api, rows(folder, "encounter"), rows(folder, "patient"),
+                                   rows(folder, "professional"), rows(folder, "care_unit"), rows(folder, "med_procedure"))
+    got = {r.seq: (r.status, r.rule, r.encounter_id)
+           for r in apply.encounter_bundles(t, t.api_request).outcomes.collect()}
+    assert got == want
