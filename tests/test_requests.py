@@ -171,3 +171,22 @@ def test_encounter_bundles(case):
     got = {r.seq: (r.status, r.rule, r.encounter_id)
            for r in apply.encounter_bundles(t, t.api_request).outcomes.collect()}
     assert got == want
+
+
+def test_bundle_with_a_non_object_line_is_missing_fields(spark):
+    import datetime as dt
+    folder = folder_of("sf0.001")
+    t = HospitalTables(spark, folder)
+    enc = rows(folder, "encounter")[0]
+    proc = rows(folder, "med_procedure")[0]["procedure_id"]
+    base = ('{"occurred_at": "2026-01-05 10:00", "duration_minutes": 30, "patient_id": %d, "resident_id": %d, '
+            '"preceptor_id": %d, "procedures": %s}')
+    # made-up requests: one bundle with a stray number among its lines, one with a line given as a string
+    bodies = [base % (enc["patient_id"], enc["resident_id"], enc["preceptor_id"],
+                      '[{"procedure_id": %d, "quantity": 1, "actual_minutes": 5}, 7]' % proc),
+              base % (enc["patient_id"], enc["resident_id"], enc["preceptor_id"], '["x"]')]
+    api = spark.createDataFrame([(i + 1, dt.datetime(2026, 1, 5), "tester", "add_encounter_bundle", b)
+                                 for i, b in enumerate(bodies)],
+                                "seq long, received_at timestamp_ntz, actor string, op string, body string")
+    got = {r.seq: (r.status, r.rule) for r in apply.encounter_bundles(t, api).outcomes.collect()}
+    assert got == {1: ("rejected", "missing_field"), 2: ("rejected", "missing_field")}

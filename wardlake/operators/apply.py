@@ -482,7 +482,7 @@ def sync_allergies(t: HospitalTables, api_request: DataFrame) -> Applied:
 
 # --------------------------------------------------------------------------- encounters
 
-_LINE_SCHEMA = "array<map<string,string>>"
+_LINE_SCHEMA = "array<string>"
 
 
 def encounter_bundles(t: HospitalTables, api_request: DataFrame) -> Applied:
@@ -495,10 +495,15 @@ def encounter_bundles(t: HospitalTables, api_request: DataFrame) -> Applied:
         rq.raw("procedures").alias("procs_json"))
     procs_given = (F.col("op") == "add_encounter_bundle") & F.col("procs_json").isNotNull()
     procs_array = F.ltrim(F.col("procs_json")).startswith("[")
-    # parsed once: the line facts and the verdicts below both read these rows
+    # parsed once: the line facts and the verdicts below both read these rows. Elements are
+    # kept as raw texts, so one element that is not an object fails alone (as a line
+    # missing its fields) instead of hiding the whole list.
     req = settle(req.withColumn("procs", F.when(procs_given & procs_array, F.from_json("procs_json", _LINE_SCHEMA))))
+    procs_array = procs_array & F.col("procs").isNotNull()
     # Per-request line facts, from one explode of the (small) line arrays.
-    lines = req.select("seq", F.posexplode("procs").alias("pos", "line")).select(
+    elements = req.select("seq", F.posexplode("procs").alias("pos", "text"))
+    lines = elements.select("seq", "pos", F.when(F.ltrim(F.col("text")).startswith("{"),
+                                                  F.from_json("text", "map<string,string>")).alias("line")).select(
         "seq", "pos", F.col("line").alias("l"),
         rq.long_field("procedure_id", "line").alias("procedure_id"),
         rq.int_field("quantity", "line").alias("quantity"),
