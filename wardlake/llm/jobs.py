@@ -7,8 +7,21 @@ Every job has the signature ``job(spark, source) -> DataFrame``; ``source`` hold
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from wardlake.llm import exact_dedup, line_rules, ngram_join, packing, source_mix, token_output
+from pyspark.sql import functions as F
+
+from wardlake.llm import (
+    exact_dedup,
+    html_extract,
+    line_rules,
+    lm_score,
+    ngram_join,
+    packing,
+    quality_model,
+    source_mix,
+    token_output,
+    token_rollup,
+)
+from wardlake.llm.store import broadcast_if_small
 from wardlake.session import fresh_dir
 
 
@@ -48,3 +61,31 @@ def apply_line_rules(spark: SparkSession, source: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return ngram_join.near_duplicates(_documents(spark, source))
+
+
+def extract_page_text(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extract.extract_text(spark.read.parquet(f"{source}/pages.parquet"))
+
+
+def score_like_good_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Cross-entropy difference between texts labelled good and all documents, for every document."""
+    documents = _documents(spark, source)
+    good = spark.read.parquet(f"{source}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    return lm_score.cross_entropy_difference(documents, documents.join(broadcast_if_small(good), "doc_id", "left_semi"))
+
+
+def score_document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Quality score of every document, from a model that never sees a fifth of the labels."""
+    documents, labels = _documents(spark, source), spark.read.parquet(f"{source}/labels.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality_model.train(documents, labels.where(~held_out))
+    return quality_model.score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def total_token_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Commit all documents to a new ledger as one batch and return its totals."""
+    ledger = fresh_dir(spark, "token_ledger")
+    counts = token_rollup.count_tokens(_documents(spark, source), "word_bpe_49k")
+    token_rollup.commit_batch(ledger, "initial load", token_rollup.signed_changes(new=counts))
+    return token_rollup.totals(spark, ledger)

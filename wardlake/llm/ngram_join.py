@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.components import connected
-from wardlake.llm.store import keep_table
+from wardlake.llm.store import broadcast_if_small, keep_table
 from wardlake.llm.words import mix, shingle_sets
 
 PERCENT = 75
@@ -37,8 +37,6 @@ FREQUENT = 64
 MAX_LAST = 1 << 20
 #: Sets that meet in one block.
 BLOCK = 512
-#: Rows up to which the documents of tied nodes are looked up with a broadcast table (16 bytes each).
-BROADCAST_ROWS = 4_000_000
 
 _TIED = 1 << 30
 
@@ -269,9 +267,7 @@ def node_links(documents: DataFrame, nodes: DataFrame, ties: DataFrame) -> DataF
     one = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     wanted = keep_table(groups.join(sizes, "component").join(one, "node")
                         .select(F.col("doc_id").alias("wanted_id"), "node", F.col("component").alias("grp"), "blocks"), "tied_documents")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    sets = (documents.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("text", "node", "grp", "blocks")
+    sets = (documents.join(broadcast_if_small(wanted), F.col("doc_id") == F.col("wanted_id")).select("text", "node", "grp", "blocks")
             .mapInArrow(_with_sets, "node long, grp long, blocks int, grams binary"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (sets.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
