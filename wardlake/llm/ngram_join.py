@@ -36,7 +36,7 @@ FREQUENT = 64
 #: Most frequent n-grams that are put last (8 bytes each are sent to every task).
 MAX_LAST = 1 << 20
 #: Sets that meet in one block.
-BLOCK = 512
+BLOCK = 2048
 
 _TIED = 1 << 30
 
