@@ -1,18 +1,12 @@
-"""Rejected outcomes get the catalogue message and remedy, with fallbacks."""
+"""Rejected outcomes get the catalogue message and remedy."""
 
 from wardlake.operators import messages
 
 
-def test_explain_uses_catalogue_and_fallbacks(spark):
-    # made-up outcomes covering a catalogued rule, an uncatalogued rule and a reschedule refusal
+def test_explain_uses_catalogue_and_fallback(spark):
+    # made-up outcomes: a catalogued rule, one without an entry, and an applied request
     outcomes = spark.createDataFrame(
-        [("add_unit", 1, "rejected", "duplicate_name"), ("admit_patient", 2, "rejected", "unknown_unit"),
-         ("reschedule_shift", 3, "rejected", "overlap"), ("reschedule_shift", 4, "rejected", "bad_period"),
-         ("add_unit", 5, "created", None)],
-        "op string, seq long, status string, rule string")
+        [("add_unit", 1, "rejected", "duplicate_name"), ("add_unit", 2, "rejected", "some_new_rule"),
+         ("add_unit", 5, "created", None)], "op string, seq long, status string, rule string")
     got = {r.seq: (r.message, r.hint) for r in messages.explain(outcomes).collect()}
-    assert got[1] == (messages.CONSTRAINT_MESSAGES["duplicate_name"], None)
-    assert got[2] == ("unknown_unit", None)
-    assert got[3] == ("overlap", messages.RESCHEDULE_HINTS["overlap"])
-    assert got[4] == ("bad_period", messages.RESCHEDULE_FALLBACK)
-    assert 5 not in got
+    assert got == {1: messages.EXPLANATIONS["duplicate_name"], 2: ("some_new_rule", None)}

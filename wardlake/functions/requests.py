@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.time import parse_date, parse_timestamp
 
 BODY = "b"
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def requests_of(api_request: DataFrame, *ops: str) -> DataFrame:
@@ -28,8 +28,17 @@ def requests_of(api_request: DataFrame, *ops: str) -> DataFrame:
 def parse_body(body: Column) -> Column:
     """The body as a string map, or NULL when it is not one JSON object (text after it counts as malformed)."""
     trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(is_object, F.from_json(body, "map<string,string>"))
+    # read as the only element of an array, so that nothing can follow the object
+    parsed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<map<string,string>>")
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}") & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
+
+
+def string_list(field: str, body: str = "body") -> Column:
+    """The strings of a JSON list in the request text; NULL when the field is not a list."""
+    value = F.try_variant_get(F.try_parse_json(F.col(body)), f"$.{field}", "variant")
+    items = F.try_variant_get(value, "$", "array<variant>")
+    texts = F.filter(items, lambda x: F.schema_of_variant(x) == "STRING")
+    return F.when(F.schema_of_variant(value).startswith("ARRAY"), F.transform(texts, lambda x: F.try_variant_get(x, "$", "string")))
 
 
 def body_ok() -> Column:

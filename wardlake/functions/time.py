@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardlake.schema import PERIODS, WEEKDAYS
 
 # 'yyyy-MM-dd HH:mm', optionally ':ss', with a space or 'T' between date and time.
-_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2})(?::(\d{2}))?$"
-_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+_TS_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2})(?::(\d{2}))?\z"
+_DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
 def month_start(ts: Column) -> Column:

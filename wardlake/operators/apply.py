@@ -373,7 +373,7 @@ def register_patients(t: HospitalTables, api_request: DataFrame, as_of: dt.date
         rq.date_field("birth_date").alias("birth_date"), rq.raw("phone").alias("phone"),
         rq.raw("blood_type").alias("blood_type"), rq.raw("address").alias("address"),
         rq.raw("insurance_no").alias("insurance_no"), rq.raw("is_flamengo").alias("flag"),
-        rq.raw("allergies").alias("allergies_json"))
+        rq.string_list("allergies").alias("names"))
     static = rq.first_rule(
         ("bad_json", ~rq.body_ok()),
         ("missing_field", rq.any_missing("name", "national_id", "birth_date", "phone", "blood_type")),
@@ -390,8 +390,7 @@ def register_patients(t: HospitalTables, api_request: DataFrame, as_of: dt.date
                             F.coalesce(_as_bool(F.col("flag")), F.lit(False)).alias("is_flamengo"), "phone",
                             F.when(F.col("address") != "", F.col("address")).alias("address"))
     names = created.select("seq", F.col("new_id").alias("patient_id"),
-                           clean_names(F.coalesce(F.from_json("allergies_json", "array<string>"),
-                                                  F.array().cast("array<string>"))).alias("names"))
+                           clean_names(F.coalesce("names", F.array().cast("array<string>"))).alias("names"))
     links, dictionary = allergy_lists(t, names)
     patients = (created.select("seq", F.col("new_id").alias("patient_id"),
                                F.when(F.col("insurance_no") != "", F.col("insurance_no")).alias("insurance_no"),
@@ -408,7 +407,7 @@ def patch_patients(t: HospitalTables, api_request: DataFrame) -> Applied:
     req = rq.requests_of(api_request, "patch_patient").select(
         "seq", rq.BODY, rq.raw("patient_id").alias("pid_text"), rq.long_field("patient_id").alias("patient_id"),
         F.from_json(rq.raw("changes"), "map<string,string>").alias("changes"),
-        rq.raw("allergies").alias("allergies_json"))
+        rq.string_list("allergies").alias("names"))
     req = flag_in(req, "patient_id", t.patient, "patient_id", "found")
     blood = F.try_element_at(F.col("changes"), F.lit("blood_type"))
     rule = rq.first_rule(
@@ -436,11 +435,7 @@ def patch_patients(t: HospitalTables, api_request: DataFrame) -> Applied:
             value = F.when(value == "", F.lit(None)).otherwise(value)
         return F.when(F.col(f"{new}.set") == F.lit(True), value).otherwise(F.col(col))
 
-    lists = (applied.where(F.col("allergies_json").isNotNull())
-             .groupBy("patient_id").agg(F.max_by("allergies_json", "seq").alias("allergies_json"), F.max("seq").alias("seq"))
-             .select("seq", "patient_id",
-                     clean_names(F.coalesce(F.from_json("allergies_json", "array<string>"),
-                                            F.array().cast("array<string>"))).alias("names")))
+    lists = _latest_lists(applied)
     links, dictionary = allergy_lists(t, lists)
     patient = (t.patient.join(latest.select("patient_id", F.col("insurance_no").alias("n_ins"),
                                             F.col("blood_type").alias("n_blood")), "patient_id", "left")
@@ -460,24 +455,31 @@ def patch_patients(t: HospitalTables, api_request: DataFrame) -> Applied:
                                               "allergy_sets": replaced})
 
 
+def _latest_lists(requests: DataFrame) -> DataFrame:
+    """(seq, patient_id, names): each patient's last given allergy list, cleaned."""
+    return (requests.where(F.col("names").isNotNull()).groupBy("patient_id")
+            .agg(F.max_by("names", "seq").alias("names"), F.max("seq").alias("seq"))
+            .select("seq", "patient_id", clean_names(F.col("names")).alias("names")))
+
+
 def sync_allergies(t: HospitalTables, api_request: DataFrame) -> Applied:
-    """Replace the allergy sets of patients whose applied patch carries a list.
+    """Replace the allergy sets of patients whose patch requests carry a list.
 
-    Names are trimmed of white space, blanks dropped and repeats removed
-    (case-sensitively); unseen names join the dictionary with new ids. Output: one
-    row per replaced patient with the new ids and names (sorted by name).
+    Returns one row per name of a patient's last list, with ``is_new`` for names that the dictionary
+    lacked; those join it with new ids. An empty list clears the set and gives no row.
     """
-    patched = patch_patients(t, api_request)
-    sets = patched.tables["allergy_sets"]
-    dictionary = patched.tables["allergy"]
-    named = (sets.select("patient_id", F.explode_outer("allergy_ids").alias("allergy_id"))
-             .join(dictionary, "allergy_id", "left")
-             .groupBy("patient_id")
-             .agg(F.array_sort(F.collect_list(F.when(F.col("allergy_id").isNotNull(),
-                                                     F.struct("name", "allergy_id")))).alias("pairs"))
-             .select("patient_id", F.transform("pairs", lambda p: p["allergy_id"]).alias("allergy_ids"),
-                     F.transform("pairs", lambda p: p["name"]).alias("allergies")))
-    return Applied(named, {"allergy": dictionary, "patient": patched.tables["patient"]})
+    req = rq.requests_of(api_request, "patch_patient").where(rq.body_ok()).select(
+        "seq", rq.long_field("patient_id").alias("patient_id"), rq.string_list("allergies").alias("names"))
+    lists = settle(_latest_lists(req.join(t.patient.select("patient_id").distinct(), "patient_id", "left_semi")))
+    links, dictionary = allergy_lists(t, lists)
+    known = t.allergy.select("name").distinct().withColumn("known", F.lit(True))
+    named = (lists.select("patient_id", F.explode("names").alias("name")).join(known, "name", "left")
+             .select("patient_id", "name", F.col("known").isNull().alias("is_new")))
+    sets = lists.select("patient_id").join(links.select("patient_id", F.col("allergy_ids").alias("new_ids")), "patient_id", "left")
+    patient = (t.patient.join(sets.withColumn("replaced", F.lit(True)), "patient_id", "left")
+               .withColumn("allergy_ids", F.when(F.col("replaced"), F.coalesce("new_ids", F.array().cast("array<bigint>")))
+                           .otherwise(F.col("allergy_ids"))).drop("new_ids", "replaced"))
+    return Applied(named, {"allergy": dictionary, "patient": patient})
 
 
 # --------------------------------------------------------------------------- encounters

@@ -1,4 +1,4 @@
-"""Approximate dashboard aggregates with exactness where the group is small."""
+"""Approximate dashboard aggregates from mergeable sketches."""
 
 from __future__ import annotations
 
@@ -7,38 +7,18 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.time import month_start
 
-#: Relative standard deviation of the distinct-count sketch.
-SKETCH_RSD = 0.01
-#: Groups whose sketch estimate is at most this are counted exactly. With a 1%
-#: sketch an estimate this far above 100 cannot come from 100 or fewer patients.
-EXACT_BELOW = 400
+#: Base-2 logarithm of the sketch's size: exact up to some thousand patients, within about 1% beyond.
+SKETCH_BITS = 13
 
 
 def distinct_patients_by_month_unit(encounters: DataFrame) -> DataFrame:
     """(month, unit_id, encounters, patients_estimate) over one row per encounter.
 
-    Large groups use a HyperLogLog++ sketch (map-side partial sketches, so a hot
-    unit costs no more than any other); small groups are recounted exactly from a
-    second, pre-aggregated pass restricted to those groups.
+    One theta sketch per group, filled on the map side, so a hot unit costs no more than any other.
     """
-    enc = encounters.select("encounter_id", month_start(F.col("occurred_at")).alias("month"), "unit_id",
-                            "patient_id")
-    sketched = enc.groupBy("month", "unit_id").agg(
-        F.count("*").alias("encounters"),
-        F.approx_count_distinct("patient_id", SKETCH_RSD).alias("approx"))
-    small = sketched.where(F.col("approx") <= EXACT_BELOW).select(
-        F.col("month").alias("s_month"), F.col("unit_id").alias("s_unit"))
-    exact = (enc.join(small, (enc["month"] == small["s_month"]) & enc["unit_id"].eqNullSafe(small["s_unit"]),
-                      "left_semi")
-             .where(F.col("patient_id").isNotNull())
-             .groupBy("month", "unit_id", "patient_id").agg(F.lit(1).alias("one"))
-             .groupBy(F.col("month").alias("e_month"), F.col("unit_id").alias("e_unit"))
-             .agg(F.count("*").alias("exact")))
-    joined = sketched.join(exact, (sketched["month"] == exact["e_month"])
-                           & sketched["unit_id"].eqNullSafe(exact["e_unit"]), "left")
-    estimate = F.when(F.col("approx") <= EXACT_BELOW, F.coalesce(F.col("exact"), F.lit(0))) \
-        .otherwise(F.col("approx"))
-    return joined.select("month", "unit_id", "encounters", estimate.cast("double").alias("patients_estimate"))
+    return (encounters.groupBy(month_start(F.col("occurred_at")).alias("month"), "unit_id")
+            .agg(F.count("*").alias("encounters"), F.theta_sketch_agg("patient_id", SKETCH_BITS).alias("sketch"))
+            .select("month", "unit_id", "encounters", F.theta_sketch_estimate("sketch").cast("double").alias("patients_estimate")))
 
 
 #: Rank accuracy of the quantile sketch: error at most 1/ACCURACY of the group size.

@@ -164,6 +164,28 @@ def recent_encounters(t: HospitalTables, n: int = 10) -> DataFrame:
             .orderBy("position"))
 
 
+def latest_encounters(t: HospitalTables) -> DataFrame:
+    """Every patient with a person row and their newest encounter (ties: higher id), its staff and procedures.
+
+    Patients without an encounter have nulls; an encounter without catalogued procedures has an empty list.
+    """
+    newest = (t.encounter.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
+              .agg(F.max_by(F.struct("encounter_id", "occurred_at", "duration_minutes", "resident_id", "preceptor_id"),
+                            F.struct("occurred_at", "encounter_id")).alias("e")).select("patient_id", "e.*"))
+    names = t.person.select(F.col("person_id").alias("staff_id"), "name")
+    for role in ("resident", "preceptor"):
+        newest = newest.join(names.withColumnsRenamed({"staff_id": f"{role}_id", "name": role}), f"{role}_id", "left")
+    found = encounter_procedures(t, newest).groupBy("encounter_id").agg(F.array_sort(F.collect_list(F.struct(
+        "procedure", "procedure_id", "code", "risk_level", "quantity", "actual_minutes"))).alias("lines"))
+    lines = F.transform(F.coalesce("lines", F.array()), lambda x: F.struct(
+        x["code"].alias("code"), x["procedure"].alias("procedure"), x["risk_level"].alias("risk_level"),
+        x["quantity"].alias("quantity"), x["actual_minutes"].alias("actual_minutes")))
+    return (t.patient.select("patient_id").join(t.names("patient_id", "patient"), "patient_id")
+            .join(newest, "patient_id", "left").join(found, "encounter_id", "left")
+            .select("patient_id", "patient", "encounter_id", "occurred_at", "duration_minutes", "resident", "preceptor",
+                    F.when(F.col("encounter_id").isNotNull(), lines).alias("procedures")))
+
+
 def patient_encounters(t: HospitalTables, patients: DataFrame) -> DataFrame:
     """Encounter history of the patients in ``patients.patient_id``."""
     enc = (t.encounters("occurred_at", "duration_minutes", "patient_id", "resident_id", "preceptor_id")
@@ -301,7 +323,7 @@ def percent_of_max(df: DataFrame, value: str, fixed_max: float | None = None,
 
 def unit_wait_share(t: HospitalTables) -> DataFrame:
     """unit_wait_time with each unit's mean as a percentage of the largest unit mean."""
-    return percent_of_max(unit_wait_time(t), "avg_wait_minutes", out="wait_pct")
+    return percent_of_max(unit_wait_time(t), "avg_wait_minutes", out="pct")
 
 
 def current_inpatients(t: HospitalTables) -> DataFrame:

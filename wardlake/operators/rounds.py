@@ -250,5 +250,5 @@ def update_units(t: HospitalTables, api_request: DataFrame) -> Applied:
              .select("unit_id", F.coalesce("new.name", "name").alias("name"),
                      F.coalesce("new.kind", "kind").alias("kind"), F.coalesce("new.beds", "beds").alias("beds")))
     outcomes = req.select("seq", F.when(F.col("rule").isNull(), F.lit("updated")).otherwise(F.lit("rejected"))
-                          .alias("status"), "rule")
+                          .alias("status"), "rule", F.col("unit_id").alias("id"))
     return Applied(outcomes, {"care_unit": units})

@@ -13,8 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wardlake.functions import requests as rq
 from wardlake.functions.materialize import settle
@@ -29,21 +32,21 @@ def fold_in_order(rows: DataFrame, key: str, order: list[str],
 
     ``state`` starts as None for every key. Output rows must match ``schema``.
     """
-    columns = [f.split(" ")[0] for f in schema.split(", ")]
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = object(), None
         for batch in batches:
             out: list[dict] = []
-            for row in batch.to_dict("records"):
+            for row in batch.to_pylist():  # keeps large ids exact beside nulls
                 if row[key] != current:
                     current, state = row[key], None
                 state, emitted = step(state, row)
                 out.extend(emitted)
             if out:
-                yield pd.DataFrame(out, columns=columns)
+                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return rows.repartition(key).sortWithinPartitions(key, *order).mapInPandas(run, schema)
+    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
 
 
 def _none(value):

@@ -138,14 +138,21 @@ EXPLAINED_OPS = {
     "discharge_patient": apply.discharge_patients, "add_shift": apply.add_shifts,
     "register_patient": apply.register_patients, "patch_patient": apply.patch_patients,
     "add_encounter": apply.encounter_bundles, "reschedule_shift": sequential.reschedule_shifts,
+    "register_staff": rounds.register_staff, "patch_staff": rounds.patch_staff, "update_unit": rounds.update_units,
+    "claim_shift": apply.claim_shifts, "update_shift_version": sequential.versioned_updates,
+    "remove_performed": apply.remove_unbilled, "delete_row": cascade.cascade_delete, "rekey_row": cascade.cascade_rekey,
 }
 
 
 def explain_rejections(spark: SparkSession, source: str) -> DataFrame:
-    """Every rejected request of the explained operations with a readable message and remedy."""
+    """Every rejected request with a readable message and remedy."""
     t = _t(spark, source)
-    parts = [op(t, t.api_request).outcomes.select(F.lit(name).alias("op"), "seq", "status", "rule")
-             for name, op in EXPLAINED_OPS.items()]
+    parts = []
+    for name, op in EXPLAINED_OPS.items():
+        outcomes = op(t, t.api_request).outcomes
+        if "rule" not in outcomes.columns:  # the status itself names the rule
+            outcomes = outcomes.withColumn("rule", F.when(~F.col("status").isin("removed", "deleted", "rekeyed", "updated"), F.col("status")))
+        parts.append(outcomes.select(F.lit(name).alias("op"), "seq", "status", "rule"))
     return messages.explain(reduce(lambda a, b: a.unionByName(b), parts)).select(
         "op", "seq", "status", "rule", "message", "hint")
 

@@ -61,6 +61,11 @@ def recent_encounters(spark: SparkSession, source: str) -> DataFrame:
     return r.recent_encounters(_t(spark, source), 10)
 
 
+def latest_encounter(spark: SparkSession, source: str) -> DataFrame:
+    """Every patient with their newest encounter and its procedures."""
+    return r.latest_encounters(HospitalTables(spark, source))
+
+
 def admitted_patient_encounters(spark: SparkSession, source: str) -> DataFrame:
     """Encounter history of every patient with at least one admission."""
     t = _t(spark, source)
