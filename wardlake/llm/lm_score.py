@@ -88,7 +88,7 @@ def count_bigrams(texts: DataFrame, vocabulary: np.ndarray) -> BigramModel:
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
 
-    rows = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(width + PAIR_SLOTS, dtype=np.float32)
     total[rows["slot"].to_numpy()] = rows["n"].to_numpy()
     return BigramModel(total[:width], total[width:])
