@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wardlake.llm import (
     exact_dedup,
@@ -113,10 +114,20 @@ def test_mix_meets_targets(spark, docs, rows, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
+def test_ids_equal_those_of_whole_texts():
+    texts = ["", None, "  ", "Hello, World!!! 'tis don't x'", "a<|endoftext|>b <|startoftext|>, <|ENDOFTEXT|>", "É é́ é. STRASSE İstanbul",
+             "a b c\x85d\x1ce", "foo''' 'sabc abc's. 123abc... x_y__ z--", "日本語 テスト。 العربية", "a" * 5000 + "!!!", "\x00 a\x00b."]
+    own = Tokenizer.from_file(tokens.default_tokenizer())
+    for part in (texts, texts[:4], texts[5:], texts[:1], []):
+        found = [ids[a:b].tolist() for _, ids, offsets in tokens.encoded_slices(pa.array(part, pa.string()), tokens.default_tokenizer())
+                 for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+        assert found == [[*own.encode(t or "", add_special_tokens=False).ids, tokens.END_ID] for t in part]
+
+
 def test_token_files_round_trip(spark, docs, rows):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tokens"
     token_output.write_token_files(docs, path)
-    own = tokens.encoder(tokens.default_tokenizer())._tokenizer
+    own = Tokenizer.from_file(tokens.default_tokenizer())
     stored = token_output.read_token_files(spark, path).collect()
     expected = Counter((r[0], tuple([*own.encode(r[1] or "", add_special_tokens=False).ids, 1])) for r in rows)
     assert Counter((r.doc_id, tuple(r.ids)) for r in stored) == expected
@@ -130,7 +141,7 @@ def test_token_files_round_trip(spark, docs, rows):
 
 def test_packing_places_every_token_once(docs, rows, empty):
     placed = packing.pack_documents(docs).collect()
-    own = tokens.encoder(tokens.default_tokenizer())._tokenizer
+    own = Tokenizer.from_file(tokens.default_tokenizer())
     sizes = Counter((r[0], len(own.encode(r[1] or "", add_special_tokens=False).ids) + 1) for r in rows)
     assert sum(r.length for r in placed) == sum(size * n for (_, size), n in sizes.items())
     bins = defaultdict(list)
