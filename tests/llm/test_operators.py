@@ -139,7 +139,9 @@ def test_token_files_round_trip(spark, docs, rows):
     assert sums == {r.start: zlib.crc32(np.array(r.ids, dtype="<u4").tobytes()) for r in stored}
 
 
-def test_packing_places_every_token_once(docs, rows, empty):
+@pytest.mark.parametrize("task_pieces", [packing.TASK_PIECES, 16])
+def test_packing_places_every_token_once(docs, rows, empty, monkeypatch, task_pieces):
+    monkeypatch.setattr(packing, "TASK_PIECES", task_pieces)  # the small one packs what several tasks leave once more
     placed = packing.pack_documents(docs).collect()
     own = Tokenizer.from_file(tokens.default_tokenizer())
     sizes = Counter((r[0], len(own.encode(r[1] or "", add_special_tokens=False).ids) + 1) for r in rows)

@@ -119,8 +119,8 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, most_open: int = MOST_O
     placed = keep_table(_pack(pieces, "length", key, tasks, length, most_open), "placed_pieces")
     if tasks == 1:
         return placed.withColumnsRenamed({"bin": "sequence_id", "place": "offset"})
-    loose = placed.groupBy("bin").agg(F.sum("length").alias("filled")).where(F.col("filled") <= length - length // 8)
-    again = _pack(loose, "filled", ["bin"], math.ceil(tasks / 256), length, most_open).toDF("bin", "filled", "joined", "shift")
+    loose = placed.groupBy(F.col("bin").alias("part")).agg(F.sum("length").alias("filled")).where(F.col("filled") <= length - length // 8)
+    again = _pack(loose, "filled", ["part"], math.ceil(tasks / 256), length, most_open).toDF("bin", "filled", "joined", "shift")
     again = keep_table(again, "joined_sequences")
     return (placed.join(again, "bin", "left")
             .withColumn("sequence_id", F.coalesce(-1 - F.col("joined"), "bin"))
