@@ -249,6 +249,29 @@ def test_target_texts_score_lower(spark, empty):
     assert lm_score.cross_entropy_difference(empty, empty).count() == 0
 
 
+def test_losses_match_brute_force_beyond_65536_words(spark):
+    texts = [" ".join(f"w{(k * 700 + i * (1 + n % 2)) % 70_000}" for i in range(700)) for k in range(100) for n in range(10)]
+    texts += ["rare w1 w2 rare rare", "w1", "W5 w6 w7"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    chosen = [k for k in range(len(texts)) if k % 5 == 0]
+    got = {r.doc_id: r for r in lm_score.cross_entropy_difference(rows, rows.where("doc_id % 5 = 0")).collect()}
+    apart = {r.doc_id: r for r in lm_score.cross_entropy_difference(rows, rows.where("doc_id % 5 = 0"), rows).collect()}
+    seen = Counter(w for t in texts for w in t.lower().split())
+    known = {w for w, n in seen.items() if n >= lm_score.MIN_COUNT}
+    assert len(known) > 65_536
+    read = [[w if w in known else None for w in t.lower().split()] for t in texts]
+    for name, part in (("target_loss", chosen), ("background_loss", range(len(texts)))):
+        single = Counter(w for k in part for w in read[k])
+        pairs = Counter(p for k in part for p in zip(read[k], read[k][1:], strict=False))
+        total = sum(single.values()) + len(known) + 1
+        for k, text in enumerate(read):
+            losses = [-np.log((single[text[0]] + 1) / total)]
+            losses += [-np.log((pairs[v, w] + lm_score.BACKOFF * (single[w] + 1) / total) / (single[v] + lm_score.BACKOFF))
+                       for v, w in zip(text, text[1:], strict=False)]
+            assert got[k][name] == pytest.approx(np.mean(losses))
+            assert apart[k][name] == pytest.approx(np.mean(losses))
+
+
 def test_rollup_counts_every_batch_once(spark, docs, rows):
     ledger = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
     counts = token_rollup.count_tokens(docs, "v1").cache()
