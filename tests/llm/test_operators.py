@@ -99,6 +99,19 @@ def test_main_text(spark):
     assert got == {k: (t, len(t)) for k, t in expected.items()}
 
 
+def page_texts(spark, pages):
+    """Extracted texts of (url, html) pairs, in their order."""
+    rows = spark.createDataFrame([(k, *page) for k, page in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_extract.extract_text(rows).orderBy("page_id").collect()]
+
+
+def test_text_that_a_host_repeats_in_its_articles_is_template(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Story {0}</p><div><p>Written by our staff</p></div></article></body>"
+    copy = "<body><article><h1>One title</h1><p>One story</p></article></body>"
+    pages = [(f"https://a.example/{k}", page.format(k)) for k in range(6)] + [(f"https://b.example/{k}", copy) for k in range(6)]
+    assert page_texts(spark, pages) == [f"Title {k} Story {k}" for k in range(6)] + ["One title One story"] * 6
+
+
 def test_mix_meets_targets(spark, docs, rows, empty):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', cast(1 + id % 97 as int))").alias("text"),
                                     F.when(F.col("id") % 2 == 0, "a").when(F.col("id") % 5 != 0, "b").alias("source"))

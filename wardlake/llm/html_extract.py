@@ -3,9 +3,9 @@
 Every page becomes a small tree of its block elements, in which siblings of the same kind are one node.
 Trees of one host are aligned with its most common tree by simple tree matching (the largest
 order-preserving match of equal nodes). An aligned node whose text is the same on all of the host's
-pages is template; a varying one is a slot. Content is what varies, or lies in an ``article`` or
-``main`` element, and is not part of a menu, header, footer, sidebar, notice, advert, form or reader
-comments, as told by element names, roles and class names.
+pages is template; a varying one is a slot. Content is what varies and is not part of a menu, header,
+footer, sidebar, notice, advert, form or reader comments, as told by element names, roles and class names;
+of a page with an ``article`` or ``main`` element, only what lies in it.
 
 Statistics are summed per host and tree before they meet, so a host with a third of all pages costs no
 more than its number of different trees.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.store import keep_table
 
-#: Pages that must agree before a text outside the article counts as template.
+#: Pages that must agree before a text counts as template.
 TEMPLATE_PAGES = 5
 
 TOKEN = re.compile(
@@ -137,18 +137,20 @@ def match_trees(one: str, other: str) -> dict[int, int]:
     return dict(match(0, 0))
 
 
-def content_nodes(shape: str, template: set[int]) -> list[int]:
-    """Nodes of a tree that hold content, given those with constant text."""
+def content_nodes(shape: str, texts: set[int], template: set[int]) -> list[int]:
+    """Nodes of a tree that hold content, given those with text and those whose text is constant.
+
+    If all text is constant, the host's pages are copies of one page, and nothing tells template from content.
+    """
     kinds, parents, _ = tree_nodes(shape)
     chrome, article = [False] * len(kinds), [False] * len(kinds)
     for k, kind in enumerate(kinds):
         up = parents[k]
         article[k] = kind in ("article", "main") or (up >= 0 and article[up])
         chrome[k] = (up >= 0 and chrome[up]) or kind in CHROME or kind.endswith("!") or (kind == "header" and not article[k])
-    if any(a and not c for a, c in zip(article, chrome, strict=True)):
-        return [k for k in range(len(kinds)) if article[k] and not chrome[k]]
     own = [k for k in range(len(kinds)) if not chrome[k]]
-    return [k for k in own if k not in template] or own
+    own = [k for k in own if article[k]] or own
+    return own if texts.intersection(own) <= template else [k for k in own if k not in template]
 
 
 def _wrapper(rows: pd.DataFrame) -> pd.DataFrame:
@@ -165,8 +167,8 @@ def _wrapper(rows: pd.DataFrame) -> pd.DataFrame:
                 pages[slot] = pages.get(slot, 0) + row.pages
                 low[slot], high[slot] = min(own_low, low.get(slot, own_low)), max(own_high, high.get(slot, own_high))
     constant = {slot for slot in pages if low[slot] == high[slot] and pages[slot] >= TEMPLATE_PAGES}
-    content = [content_nodes(shape, {n for n, slot in partner.items() if slot in constant})
-               for shape, partner in zip(rows["shape"], partners, strict=True)]
+    content = [content_nodes(shape, set(nodes), {n for n, slot in partner.items() if slot in constant})
+               for shape, nodes, partner in zip(rows["shape"], rows["nodes"], partners, strict=True)]
     return pd.DataFrame({"host": rows["host"], "shape": rows["shape"], "content": content})
 
 
