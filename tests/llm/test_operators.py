@@ -112,6 +112,18 @@ def test_text_that_a_host_repeats_in_its_articles_is_template(spark):
     assert page_texts(spark, pages) == [f"Title {k} Story {k}" for k in range(6)] + ["One title One story"] * 6
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><article class="post no-comments">{}</article>',
+    '<body class="search"><main id="search">{}</main>',
+    '<body><form id="aspnet"><nav>Home</nav><article>{}</article><footer>(c)</footer></form>',
+    '<body><div class="page login"><article>{}</article></div><div class="site-footer">(c)</div>',
+    '<body><article>{}</article><div id="comments"><article><p>Nice post</p></article></div>',
+    '<body><div>{}</div><div id="comments"><article><p>Nice post</p></article></div>'])
+def test_names_do_not_hide_the_article(spark, page):
+    inside = '<h2 id="search-methods">Methods</h2><p>We looked at all of it.</p><section id="related-work"><p>Others did too.</p></section>'
+    assert page_texts(spark, [("https://a.example/", page.format(inside))]) == ["Methods We looked at all of it. Others did too."]
+
+
 def test_mix_meets_targets(spark, docs, rows, empty):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', cast(1 + id % 97 as int))").alias("text"),
                                     F.when(F.col("id") % 2 == 0, "a").when(F.col("id") % 5 != 0, "b").alias("source"))

@@ -39,20 +39,53 @@ BREAKS = frozenset(("br", "hr"))
 #: Elements that end when the next of their kind, or for a paragraph any block, begins.
 UNCLOSED = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 CHROME = frozenset("head title nav footer aside form fieldset button".split())
+#: Names of page furniture, and words that may stand beside them in a name such as ``site-footer``.
 CHROME_NAMES = frozenset("""ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice alert menu nav
     navigation navbar breadcrumb breadcrumbs sidebar footer comment comments respond disqus share social related newsletter
     subscribe popup modal login search contentinfo complementary""".split())
+BESIDE_NAMES = frozenset("""area bar block box button buttons bottom container form global inner left links list main page post posts
+    primary right secondary section site slot top widget wrap wrapper""".split())
+#: Elements that hold the page or its article whatever they are called.
+FRAMES = frozenset("html body main article".split())
+
+
+def _names_chrome(name: str) -> bool:
+    """Whether a class, id or role names page furniture as a whole: ``cookie-notice`` does, ``no-sidebar`` does not."""
+    words = set(re.findall(r"[^\W_]+", name.lower()))
+    return not CHROME_NAMES.isdisjoint(words) and words <= CHROME_NAMES | BESIDE_NAMES
 
 
 def _kind(name: str, attributes: str) -> str:
     """A node's kind: the element name, marked with ``!`` if a class, id or role names page furniture."""
-    if attributes:
+    if attributes and name not in FRAMES:
         for values in NAMED.findall(attributes):
-            if not CHROME_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(values).lower())):
+            if any(map(_names_chrome, "".join(values).split())):
                 return name + "!"
     return name
 
 
+def _unmark_frames(kinds: list[str], children: list[dict[str, int]], blocks: list[tuple[int, str]]) -> None:
+    """Make plain ``div`` nodes of forms and marked elements around the page's article.
+
+    Those hold an ``article`` or ``main`` element and at least half of the text outside menus, footers and
+    the like; reader comments and teasers, which may be articles too, hold less.
+    """
+    if not any(kind == "form" or kind.endswith("!") for kind in kinds) or not {"article", "main"}.intersection(kinds):
+        return
+    size, holds = [0] * len(kinds), [kind in ("article", "main") for kind in kinds]
+    for node, text in blocks:
+        size[node] += len(text)
+    for node in range(len(kinds) - 1, -1, -1):  # a node comes after the one that it lies in
+        if kinds[node] in CHROME and kinds[node] != "form":
+            size[node], holds[node] = 0, False
+            continue
+        size[node] += sum(size[k] for k in children[node].values())
+        holds[node] = holds[node] or any(holds[k] for k in children[node].values())
+    for node, kind in enumerate(kinds):
+        if holds[node] and (kind == "form" or kind.endswith("!")) and 2 * size[node] >= size[0]:
+            kinds[node] = "div"
+
+
 def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
     """The page's tree as text, ``depth:kind`` for each node, and its text blocks as (node, text)."""
     kinds, depths, children = ["root"], [0], [{}]
@@ -95,6 +128,7 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
         names.append(name)
     held.append(source[at:])
     flush()
+    _unmark_frames(kinds, children, blocks)
     order: list[int] = []
     pending = [0]
     while pending:
