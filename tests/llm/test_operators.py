@@ -211,6 +211,15 @@ def test_line_rules_judge(spark):
     assert line_rules.keep_good(rows).count() == 2
 
 
+def test_shouting_counts_letters_of_all_scripts(spark):
+    calm = ["Новый кабель USB лежит на столе рядом с лампой и старой книгой.", "Ο νέος νόμος GDPR ισχύει από σήμερα για όλες τις μικρές εταιρείες.",
+            "يجب على كل شركة أن تتبع قواعد GDPR في جميع المكاتب.", "Das neue USB Kabel liegt heute neben der alten Lampe im Flur."]
+    loud = ["НОВЫЙ КАБЕЛЬ ЛЕЖИТ НА СТОЛЕ РЯДОМ С ЛАМПОЙ И СТАРОЙ КНИГОЙ.", "THE NEW CABLE LIES ON THE TABLE NEXT TO THE LAMP."]
+    rows = spark.createDataFrame(list(enumerate(calm + loud)), "doc_id long, text string")
+    got = {r.doc_id: r.quality.kept for r in line_rules.judge_lines(rows).collect()}
+    assert [got[k] for k in range(6)] == [True] * 4 + [False] * 2
+
+
 def test_near_duplicates_match_brute_force(spark, docs, rows, empty):
     rng, texts = random.Random(3), {k: r[1] for k, r in enumerate(rows[:-3])}
     base = prose(99, 90).split()

@@ -4,8 +4,8 @@ Words are runs of characters other than space and ``\\t\\n\\v\\f\\r``; lines end
 fails if any of these holds:
 
 * symbols: more than one of ``#*$%&|<>`` for every ten words (markup, tables, menus, mangled text);
-* shouting: at least five words, and more than half of its letters A-Z are capitals or more than half
-  of its words are followed by an exclamation mark;
+* shouting: at least five words, and more than half of its letters, of any script, are capitals or more
+  than half of its words are followed by an exclamation mark;
 * repetition: at least ten words, of which fewer than a third are different;
 * navigation: at most eight words without closing punctuation, that hold a menu phrase;
 * boilerplate: at most thirty words with a notice about cookies, rights, scripts or subscriptions.
@@ -75,7 +75,7 @@ def repeated_words(words: Column) -> Column:
 def _line_fails(line: Column, words: Column) -> Column:
     """Whether a line with these words fails a line rule."""
     n = F.size(words)
-    capitals, letters = F.regexp_count(line, F.lit("[A-Z]")), F.regexp_count(line, F.lit("[A-Za-z]"))
+    capitals, letters = F.regexp_count(line, F.lit(r"\p{Lu}")), F.regexp_count(line, F.lit(r"\p{L}"))
     return ((10 * F.regexp_count(line, F.lit(SYMBOLS)) > n)
             | ((n >= 5) & ((2 * capitals > letters) | (2 * F.regexp_count(line, F.lit("![\\x20\\x09-\\x0D]|!$")) > n)))
             | ((n >= 10) & (3 * F.size(F.array_distinct(words)) < n))
