@@ -112,6 +112,18 @@ def test_text_that_a_host_repeats_in_its_articles_is_template(spark):
     assert page_texts(spark, pages) == [f"Title {k} Story {k}" for k in range(6)] + ["One title One story"] * 6
 
 
+def test_deeply_nested_pages(spark):
+    pages = [("https://deep.example/1", "<div>" * 3000 + "Deep text"), ("https://deep.example/2", "<div>" * 2500 + "<p>Other text"),
+             ("https://b.example/", "<article>Flat text</article>")]
+    assert page_texts(spark, pages) == ["Deep text", "Other text", "Flat text"]
+
+
+def test_trees_are_matched_in_order():
+    one, other = "0:root 1:p 1:div 2:ul 2:p 1:table", "0:root 1:div 2:p 2:ul 3:li 1:p 1:table"
+    assert html_extract.match_trees(one, other) in ({0: 0, 2: 1, 3: 3, 5: 6}, {0: 0, 2: 1, 4: 2, 5: 6})
+    assert html_extract.match_trees(one, one) == {k: k for k in range(6)}
+
+
 @pytest.mark.parametrize("page", [
     '<body class="no-sidebar"><article class="post no-comments">{}</article>',
     '<body class="search"><main id="search">{}</main>',

@@ -7,8 +7,8 @@ pages is template; a varying one is a slot. Content is what varies and is not pa
 footer, sidebar, notice, advert, form or reader comments, as told by element names, roles and class names;
 of a page with an ``article`` or ``main`` element, only what lies in it.
 
-Statistics are summed per host and tree before they meet, so a host with a third of all pages costs no
-more than its number of different trees.
+Statistics are summed per host and tree before they meet, and a host's different trees are aligned in
+parallel, so a host with a third of all pages holds up no task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import re
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,19 +155,37 @@ def tree_nodes(shape: str) -> tuple[list[str], list[int], list[list[int]]]:
 
 def match_trees(one: str, other: str) -> dict[int, int]:
     """Simple tree matching: the nodes of ``one`` with their partners in ``other``."""
+    if one == other:
+        return {k: k for k in range(one.count(" ") + 1)}
     (kinds, _, below), (other_kinds, _, other_below) = tree_nodes(one), tree_nodes(other)
 
-    def match(a: int, b: int) -> list[tuple[int, int]]:
-        best: list[list[list[tuple[int, int]]]] = [[[] for _ in range(len(other_below[b]) + 1)] for _ in range(len(below[a]) + 1)]
+    def best(a: int, b: int) -> list[list[int]]:
+        """Most nodes matched below ``a`` and ``b`` by their first children, for every number of them."""
+        table = [[0] * (len(other_below[b]) + 1) for _ in range(len(below[a]) + 1)]
         for i, x in enumerate(below[a], 1):
             for j, y in enumerate(other_below[b], 1):
-                options = [best[i - 1][j], best[i][j - 1]]
-                if kinds[x] == other_kinds[y]:
-                    options.append(best[i - 1][j - 1] + match(x, y))
-                best[i][j] = max(options, key=len)
-        return [(a, b), *best[-1][-1]]
-
-    return dict(match(0, 0))
+                table[i][j] = max(table[i - 1][j], table[i][j - 1], table[i - 1][j - 1] + size.get((x, y), 0))
+        return table
+
+    pairs, size, found = [(0, 0)], {}, {}
+    for a, b in pairs:  # the list grows by the pairs below each pair
+        pairs.extend((x, y) for x in below[a] for y in other_below[b] if kinds[x] == other_kinds[y])
+    for a, b in reversed(pairs):
+        size[a, b] = 1 + best(a, b)[-1][-1]
+    pending = [(0, 0)]
+    while pending:
+        a, b = pending.pop()
+        found[a] = b
+        table, i, j = best(a, b), len(below[a]), len(other_below[b])
+        while i and j:
+            if table[i][j] == table[i - 1][j]:
+                i -= 1
+            elif table[i][j] == table[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pending.append((below[a][i], other_below[b][j]))
+    return found
 
 
 def content_nodes(shape: str, texts: set[int], template: set[int]) -> list[int]:
@@ -187,23 +204,42 @@ def content_nodes(shape: str, texts: set[int], template: set[int]) -> list[int]:
     return own if texts.intersection(own) <= template else [k for k in own if k not in template]
 
 
-def _wrapper(rows: pd.DataFrame) -> pd.DataFrame:
-    """A host's trees (``shape, pages, low, high`` by node) with the nodes that hold content."""
-    rows = rows.sort_values(["pages", "shape"], ascending=[False, True])
-    reference = rows["shape"].iloc[0]
-    pages, low, high, partners = {}, {}, {}, []
-    for row in rows.itertuples():
-        partner = match_trees(row.shape, reference)
-        partners.append(partner)
-        for node, own_low, own_high in zip(row.nodes, row.low, row.high, strict=True):
-            if node in partner:
-                slot = partner[node]
-                pages[slot] = pages.get(slot, 0) + row.pages
-                low[slot], high[slot] = min(own_low, low.get(slot, own_low)), max(own_high, high.get(slot, own_high))
-    constant = {slot for slot in pages if low[slot] == high[slot] and pages[slot] >= TEMPLATE_PAGES}
-    content = [content_nodes(shape, set(nodes), {n for n, slot in partner.items() if slot in constant})
-               for shape, nodes, partner in zip(rows["shape"], rows["nodes"], partners, strict=True)]
-    return pd.DataFrame({"host": rows["host"], "shape": rows["shape"], "content": content})
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trees with the slot of each of their nodes: its partner in the host's most common tree, or -1."""
+    for batch in batches:
+        slots = []
+        for shape, reference in zip(batch["shape"].to_pylist(), batch["reference"].to_pylist(), strict=True):
+            partner = match_trees(shape, reference)
+            slots.append([partner.get(k, -1) for k in range(shape.count(" ") + 1)])
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["shape"], batch["texts"], pa.array(slots, pa.list_(pa.int32()))],
+                                         ["host", "shape", "texts", "slots"])
+
+
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trees with the nodes that hold content."""
+    for batch in batches:
+        content = [content_nodes(shape, set(nodes), set(template)) for shape, nodes, template in zip(
+            batch["shape"].to_pylist(), batch["nodes"].to_pylist(), batch["template"].to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["shape"], pa.array(content, pa.list_(pa.int32()))], ["host", "shape", "content"])
+
+
+def find_wrappers(prints: DataFrame) -> DataFrame:
+    """``host, shape, content``: the content nodes of every tree, from ``host, shape, prints`` of all pages."""
+    per_node = (prints.select("host", "shape", F.explode_outer("prints").alias("p")).groupBy("host", "shape", F.col("p.node").alias("node"))
+                .agg(F.count("*").alias("n"), F.min("p.print").alias("low"), F.max("p.print").alias("high")))
+    text = F.when(F.col("node").isNotNull(), F.struct("node", "n", "low", "high"))
+    trees = keep_table(per_node.groupBy("host", "shape").agg(F.max("n").alias("pages"), F.collect_list(text).alias("texts")), "page_trees")
+    common = trees.groupBy("host").agg(F.min(F.struct((-F.col("pages")).alias("order"), "shape"))["shape"].alias("reference"))
+    aligned = keep_table(trees.join(common, "host").repartition("host", "shape").mapInArrow(
+        _align, "host string, shape string, texts array<struct<node:int,n:bigint,low:bigint,high:bigint>>, slots array<int>"), "aligned_trees")
+    constant = (aligned.select("host", "slots", F.explode("texts").alias("t")).groupBy("host", F.get("slots", F.col("t.node")).alias("slot"))
+                .agg(F.sum("t.n").alias("n"), F.min("t.low").alias("low"), F.max("t.high").alias("high"))
+                .where((F.col("slot") >= 0) & (F.col("low") == F.col("high")) & (F.col("n") >= TEMPLATE_PAGES))
+                .groupBy("host").agg(F.collect_list("slot").alias("constant")))
+    nodes = F.col("texts.node")
+    template = F.filter(nodes, lambda n: F.array_contains(F.coalesce("constant", F.array().cast("array<int>")), F.get("slots", n)))
+    return (aligned.join(constant, "host", "left").select("host", "shape", nodes.alias("nodes"), template.alias("template"))
+            .repartition("host", "shape").mapInArrow(_choose, "host string, shape string, content array<int>"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -235,12 +271,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         parse, "page_id long, url string, shape string, blocks array<struct<node:int,text:string>>, prints array<struct<node:int,print:long>>")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     parsed = keep_table(parsed.withColumn("host", host), "parsed_pages")
-    per_node = (parsed.select("host", "shape", F.explode_outer("prints").alias("p")).groupBy("host", "shape", F.coalesce("p.node", F.lit(0)).alias("node"))
-                .agg(F.count("*").alias("n"), F.min("p.print").alias("low"), F.max("p.print").alias("high")))
-    slot = F.sort_array(F.collect_list(F.struct("node", F.coalesce("low", F.lit(0)).alias("low"), F.coalesce("high", F.lit(0)).alias("high"))))
-    trees = (per_node.groupBy("host", "shape").agg(F.max("n").alias("pages"), slot.alias("s"))
-             .select("host", "shape", "pages", F.col("s.node").alias("nodes"), F.col("s.low").alias("low"), F.col("s.high").alias("high")))
-    wrappers = keep_table(trees.groupBy("host").applyInPandas(_wrapper, "host string, shape string, content array<int>"), "page_wrappers")
+    wrappers = keep_table(find_wrappers(parsed.select("host", "shape", "prints")), "page_wrappers")
     text = F.array_join(F.transform(F.filter("blocks", lambda b: F.array_contains("content", b["node"])), lambda b: b["text"]), " ")
     return (parsed.drop("prints").join(wrappers, ["host", "shape"]).select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
