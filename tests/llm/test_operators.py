@@ -333,6 +333,18 @@ def test_rollup_counts_every_batch_once(spark, docs, rows):
     assert {(r.source, r.lang): r.n_tokens for r in token_rollup.totals(spark, ledger).collect()} == expected
 
 
+def test_first_commit_of_a_batch_counts(spark):
+    ledger = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
+    counts = spark.createDataFrame([(1, "s", "en", "v1", 10)], "doc_id long, source string, lang string, version string, n_tokens long")
+    token_rollup.commit_batch(ledger, "nothing", token_rollup.signed_changes(new=counts.where("false")))
+    token_rollup.commit_batch(ledger, "load", token_rollup.signed_changes(new=counts))
+    for n in range(8):
+        changed = token_rollup.signed_changes(new=counts.withColumn("n_tokens", F.lit(100 + n)))
+        token_rollup.commit_batch(ledger, "load", changed)
+        token_rollup.commit_batch(ledger, "nothing", changed)
+    assert [(r.source, r.n_documents, r.n_tokens) for r in token_rollup.totals(spark, ledger).collect()] == [("s", 1, 10)]
+
+
 def test_word_windows_of_odd_texts():
     column = pa.array(["a b c d e f", None, "A B C D E F", "a b", "b a", "  "])
     sets = [s.tolist() for s in words.shingle_sets(column)]

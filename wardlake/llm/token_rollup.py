@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,21 @@ def signed_changes(new: DataFrame | None = None, old: DataFrame | None = None) -
 
 
 def commit_batch(ledger: str, batch: str, changes: DataFrame) -> None:
-    """Append a batch of ``signed_changes`` under its name; committing a name again changes nothing."""
-    (changes.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), *KEYS, "n_documents", "n_tokens")
+    """Append a batch of ``signed_changes`` under its name; committing a name again changes nothing.
+
+    Of commits of one name that run at the same time, one counts.
+    """
+    spark = changes.sparkSession
+    try:
+        if not spark.read.schema(LEDGER).parquet(ledger).where(F.col("batch") == batch).isEmpty():
+            return
+    except AnalysisException as missing:  # the first batch makes the folder
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    entry = spark.range(1).select(*[F.lit(None).cast("string").alias(c) for c in KEYS],  # a batch without changes is known by it
+                                  *[F.lit(0).cast("long").alias(c) for c in ("n_documents", "n_tokens")])
+    (changes.select(*KEYS, "n_documents", "n_tokens").unionAll(entry)
+     .select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), *KEYS, "n_documents", "n_tokens")
      .coalesce(1).write.mode("append").parquet(ledger))  # one row per source, language and version
 
 
