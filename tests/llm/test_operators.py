@@ -271,6 +271,14 @@ def test_links_across_blocks():
     assert (ngram_join.link_sets(sets[:10], sets[10:]) == links[:10, 10:]).all()
 
 
+def test_last_part_of_a_very_long_run_stays_tied():
+    parts = [range(1, 100_002), range(100_002, 100_012)]
+    rows = [pa.RecordBatch.from_arrays([pa.array([7] * len(p)), pa.array(p), pa.array([50] * len(p)), pa.array([3] * len(p))],
+                                       ["gram", "node", "size", "need"]) for p in parts]
+    found = [pair for batch in ngram_join._common(iter(rows)) for pair in zip(*[c.to_pylist() for c in batch.columns], strict=True)]
+    assert found == [(1, node, ngram_join._TIED, 1) for node in range(2, 100_012)]
+
+
 def test_components_of_a_chain(spark):
     pairs = [(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)]
     got = dict(map(tuple, connected(spark.createDataFrame(pairs, "a long, b long")).collect()))

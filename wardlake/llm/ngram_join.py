@@ -117,7 +117,7 @@ def _heads(documents: DataFrame, last: np.ndarray) -> DataFrame:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """Whole runs of equal n-grams; a very long run comes in parts that all begin with its first row."""
+    """Whole runs of equal n-grams; a very long run comes in parts that all begin with its first row, marked as tied."""
     held: list[np.ndarray] | None = None
     for batch in batches:
         new = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
@@ -130,7 +130,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
             held = [c[cut:] for c in held]
         elif len(held[0]) > 100_000:
             yield held
-            held = [c[:1] for c in held]
+            held = [*(c[:1] for c in held[:3]), np.full(1, _TIED)]
     if held is not None and len(held[0]):
         yield held
 
