@@ -17,6 +17,7 @@ from wardlake.llm import (
     ngram_join,
     packing,
     quality_model,
+    simhash,
     source_mix,
     token_output,
     token_rollup,
@@ -89,3 +90,8 @@ def total_token_counts(spark: SparkSession, source: str) -> DataFrame:
     counts = token_rollup.count_tokens(_documents(spark, source), "word_bpe_49k")
     token_rollup.commit_batch(ledger, "initial load", token_rollup.signed_changes(new=counts))
     return token_rollup.totals(spark, ledger)
+
+
+def fingerprint_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprint of every document, and how near it stays to that of an edited text and of the next document."""
+    return simhash.compare_with_edited(_documents(spark, source))
