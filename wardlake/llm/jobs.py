@@ -19,6 +19,7 @@ from wardlake.llm import (
     quality_model,
     simhash,
     source_mix,
+    spelling,
     token_output,
     token_rollup,
 )
@@ -95,3 +96,8 @@ def total_token_counts(spark: SparkSession, source: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, source: str) -> DataFrame:
     """Fingerprint of every document, and how near it stays to that of an edited text and of the next document."""
     return simhash.compare_with_edited(_documents(spark, source))
+
+
+def group_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """The more frequent form of every word of the documents, after typing errors were put into them."""
+    return spelling.group_variants(spelling.count_words(spelling.drop_letters(spelling.letter_runs(_documents(spark, source)))))

@@ -11,6 +11,8 @@ Only DataFrame functions are used. Votes are added in 16-bit lanes, four to a nu
 
 from __future__ import annotations
 
+import json
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +24,9 @@ BITS = 128
 HEAVIEST = 15
 PART = 65_535 // HEAVIEST
 SPACE = r"[\x20\x09-\x0D]+"
-#: Text bytes that one window partition of neighbouring documents holds.
-RUN_BYTES = 32 << 20
+#: Text bytes that one window partition of neighbouring documents holds, unless that made too many of them.
+RUN_BYTES = 8 << 20
+MOST_RUNS = 1 << 16
 
 _LANES = BITS // 4
 _LANE_ONES = 0x0001000100010001
@@ -80,18 +83,23 @@ def with_next(rows: DataFrame, order: list[str], columns: list[str], runs: int)
     task needs more than its own run. ``run`` and ``place`` number the rows in order.
     """
     rows = rows.withColumn("_at", F.coalesce(F.col(order[0]).cast("long"), F.lit(-(1 << 63))))
-    starts = rows.agg(F.percentile_approx("_at", [k / runs for k in range(runs)], 100 * runs), F.min("_at")).first()
+    starts = rows.agg(F.percentile_approx("_at", [k / runs for k in range(runs)], 10 * runs), F.min("_at")).first()
     starts = sorted({*(starts[0] or []), *([] if starts[1] is None else [starts[1]])})
-    bounds = F.array(*[F.lit(s) for s in starts]) if starts else F.array().cast("array<bigint>")
-    run = F.size(F.filter(bounds, lambda s: s <= F.col("_at"))) - 1
-    opens = F.array_contains(bounds, F.col("_at"))
+    width = 1 + math.isqrt(len(starts))  # a row looks through the groups' first numbers, then through its group
+    groups = [starts[k : k + width] for k in range(0, len(starts), width)] or [[0]]
+    nested = F.from_json(F.lit(json.dumps(groups)), "array<array<bigint>>")
+    heads = F.from_json(F.lit(json.dumps([g[0] for g in groups])), "array<bigint>")
+    rows = rows.withColumn("_group", F.size(F.filter(heads, lambda s: s <= F.col("_at"))))
+    own = F.element_at(nested, F.col("_group"))
+    run = (F.col("_group") - 1) * width + F.size(F.filter(own, lambda s: s <= F.col("_at"))) - 1
+    opens = F.array_contains(own, F.col("_at"))
     dealt = F.when(opens, F.array(F.struct(run.alias("run"), F.lit(False).alias("copy")),
                                   F.struct(((run + len(starts) - 1) % max(1, len(starts))).alias("run"), F.lit(True).alias("copy")))
                    ).otherwise(F.array(F.struct(run.alias("run"), F.lit(False).alias("copy"))))
     ordered = Window.partitionBy("run").orderBy("copy", "_at", *order[1:])
     return (rows.select("*", F.inline(dealt)).select(
         "*", F.row_number().over(ordered).alias("place"), *[F.lead(c).over(ordered).alias(f"next_{c}") for c in columns])
-        .where("not copy").drop("copy", "_at"))
+        .where("not copy").drop("copy", "_at", "_group"))
 
 
 def near_fingerprints(queries: DataFrame, index: DataFrame, radius: int = 3, spare: int = 0) -> DataFrame:
@@ -143,7 +151,7 @@ def compare_with_edited(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.xxhash64("text"))
-    runs = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RUN_BYTES
+    runs = min(MOST_RUNS, 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RUN_BYTES)
     tail = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 4) as int))"), F.left("next_text", tail))
     texts = (with_next(texts, ["doc_id", "digest"], ["text"], runs)
