@@ -20,6 +20,7 @@ from wardlake.llm import (
     simhash,
     source_mix,
     spelling,
+    token_align,
     token_output,
     token_rollup,
 )
@@ -101,3 +102,8 @@ def fingerprint_documents(spark: SparkSession, source: str) -> DataFrame:
 def group_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
     """The more frequent form of every word of the documents, after typing errors were put into them."""
     return spelling.group_variants(spelling.count_words(spelling.drop_letters(spelling.letter_runs(_documents(spark, source)))))
+
+
+def align_two_tokenizers(spark: SparkSession, source: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with corpus counts of their linked ids."""
+    return token_align.align_tokenizers(_documents(spark, source))
