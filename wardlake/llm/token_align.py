@@ -28,7 +28,7 @@ from wardlake.llm.words import mix
 
 BUCKETS = 256
 FAN_IN = 64
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 8 << 20
 #: Different pairs that a task gathers before it sends them.
 GATHER = 4_000_000
 SHARE_BYTES = 192 << 20
@@ -169,7 +169,7 @@ def _look_up(texts: DataFrame, table: PairTable, folder: str) -> DataFrame:
         pair = token_pair(folder)
         for batch in batches:
             for first, part in _slices(batch.column(1)):
-                aligned = pair.align(part)
+                aligned = pair.align(part, groups=True)
                 keys, rows = _pair_keys(aligned, pair)
                 different, which = np.unique(keys, return_inverse=True)
                 values = shared.value.look_up(different, _bucket(different, pair.b_size))[which]

@@ -2,12 +2,13 @@
 
 ``TokenPair`` encodes with a byte-level tokenizer (A) and one with word-start marks and byte fallback (B).
 No token of either reaches from a letter into the space behind it, so texts are cut there into pieces
-that are encoded apart. Arrow numbers the different pieces of a slice; a Python worker remembers the
-tokens of about ``MEMO_PIECES`` and encodes new ones many at a time.
+that are encoded apart. Arrow numbers the different pieces of a slice of texts; only those are encoded, many
+in one call, and numpy deals their tokens out to the texts.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 from dataclasses import dataclass
 
@@ -15,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MEMO_PIECES = 500_000
-TOGETHER = 2_000
 SPACE_MARK = "▁"
+#: Pieces in one call of the encoders, which slow down on longer texts.
+TOGETHER = 4000
+#: How the byte-level tokenizer splits texts before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Bytes after which a space starts a new piece: no white space or control character ends with them.
 _ENDS = np.ones(256, dtype=bool)
@@ -25,17 +28,10 @@ _ENDS[:33] = _ENDS[127:139] = False
 _ENDS[[0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letters that byte-level vocabularies write for bytes: itself if printable, else the next one from U+0100."""
-    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 @dataclass(frozen=True)
 class Aligned:
     """Tokens of the rows of a slice: ids ``a`` and ``b`` end to end, their offsets by row, which bytes end
-    tokens, and the digest text of every row's groups."""
+    tokens, the bytes' offsets by row and, if asked for, the ids of every row's groups as text."""
 
     a: np.ndarray
     b: np.ndarray
@@ -44,10 +40,10 @@ class Aligned:
     ends_a: np.ndarray
     ends_b: np.ndarray
     bytes_rows: np.ndarray
-    groups: pa.Array
+    groups: pa.Array | None
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Id pairs of all overlapping tokens in order (as places in ``a`` and ``b``), and their offsets by row.
+        """All pairs of overlapping tokens in order, as places in ``a`` and ``b``, and the pairs' offsets by row.
 
         Between two neighbouring token ends lie one A and one B token, and every overlap is one such span.
         """
@@ -60,15 +56,25 @@ class Aligned:
         return np.diff(np.searchsorted(both, self.bytes_rows))
 
 
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    """Where items of these lengths begin, and the end of the last."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
 def _marks(lengths: np.ndarray, size: int) -> np.ndarray:
     marks = np.zeros(size, dtype=bool)
     marks[np.cumsum(lengths) - 1] = True
     return marks
 
 
-def _flat(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of packed arrays end to end, and the items' offsets."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+def _packed(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of an array as binary values."""
+    offsets = offsets.astype(np.int64) * data.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _flat(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ``_packed`` end to end, and their offsets."""
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, dtype=np.uint8)
@@ -76,21 +82,17 @@ def _flat(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 class TokenPair:
-    """Both tokenizers of a folder: ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``."""
+    """Both tokenizers of a folder: the vocabulary ``byte_bpe_50k`` and ``piece_bpe_32k.model``."""
 
     def __init__(self, folder: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self._a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self._a.encode_special_tokens = True
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._a = Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._b = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-        letters = _byte_letters()
-        a = [b""] * self._a.get_vocab_size(with_added_tokens=True)
-        for token, number in self._a.get_vocab().items():
-            a[number] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-        b = []
+        a, b = sorted(ranks, key=ranks.get), []
         for k in range(self._b.get_piece_size()):
             piece = self._b.id_to_piece(k)
             b.append(bytes([int(piece[3:5], 16)]) if self._b.is_byte(k) else piece.replace(SPACE_MARK, " ").encode())
@@ -98,98 +100,85 @@ class TokenPair:
         self._bytes = [pa.array(x, pa.large_binary()) for x in (a, b)]
         self._lengths = [np.array([len(t) for t in x], dtype=np.int64) for x in (a, b)]
         self._space = self._b.piece_to_id(SPACE_MARK)
-        self._memo: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
-
-    def _encode(self, pieces: list[bytes], found: dict) -> None:
-        """Put the (A ids, B ids, groups as text) of pieces into ``found``, None where a tokenizer changes bytes."""
-        joined = b"".join(pieces)
-        try:
-            text = joined.decode()
-        except UnicodeDecodeError:
-            text = ""
-        ids = [np.array(self._a.encode(text, add_special_tokens=False).ids, dtype=np.int64),
+        # Every id followed by each of the marks that can come after it in a group.
+        self._written = pa.array([f"{k}{mark}".encode() for k in range(max(len(a), len(b))) for mark in ",|;"], pa.large_binary())
+
+    def _encode(self, pieces: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """[A ids, B ids] of pieces end to end, [A, B] token counts by piece, and which pieces have no tokens
+        because a tokenizer changes their bytes."""
+        data, offsets = _flat(pieces, np.uint8)
+        text = data.tobytes().decode("utf-8", "replace")
+        ids = [self._a.encode_to_numpy(text, disallowed_special=()).astype(np.int64),
                np.array([self._space] if text == " " else self._b.encode(text[1:]), dtype=np.int64)]
-        ends = np.cumsum([len(p) for p in pieces])
-        cuts = []
+        counts = []
         for n, known, lengths in zip(ids, self._bytes, self._lengths, strict=True):
             sums = np.cumsum(lengths[n])
-            same = len(n) and sums[-1] == len(joined) and b"".join(known.take(pa.array(n)).to_pylist()) == joined
-            at = np.searchsorted(sums, ends) if same else None
-            cuts.append(np.concatenate([[0], at + 1]) if same and np.array_equal(sums[at], ends) else None)
-        if cuts[0] is None or cuts[1] is None:
-            if len(pieces) == 1:
-                found[pieces[0]] = None
-            else:
-                half = len(pieces) // 2
-                self._encode(pieces[:half], found)
-                self._encode(pieces[half:], found)
-            return
-        groups, bounds = self._group_texts(*ids, len(joined), ends)
-        ids = [n.astype("<u4") for n in ids]
-        for k, piece in enumerate(pieces):
-            found[piece] = (ids[0][cuts[0][k] : cuts[0][k + 1]].tobytes(), ids[1][cuts[1][k] : cuts[1][k + 1]].tobytes(),
-                            groups[bounds[k] : bounds[k + 1]])
-
-    def _group_texts(self, a: np.ndarray, b: np.ndarray, size: int, ends: np.ndarray) -> tuple[bytes, list[int]]:
-        """``a1,a2|b1;`` for all groups, and where the text of every piece begins."""
-        marks = [_marks(lengths[n], size) for n, lengths in zip((a, b), self._lengths, strict=True)]
+            if not len(n) or sums[-1] != len(data) or not np.array_equal(_flat(known.take(pa.array(n)), np.uint8)[0], data):
+                break
+            at = np.searchsorted(sums, offsets[1:])
+            if not np.array_equal(sums[at], offsets[1:]):
+                break
+            counts.append(np.diff(at, prepend=-1))
+        else:
+            return ids, counts, np.zeros(len(pieces), dtype=bool)
+        if len(pieces) == 1:
+            return [np.empty(0, dtype=np.int64)] * 2, [np.zeros(1, dtype=np.int64)] * 2, np.ones(1, dtype=bool)
+        return self._join([self._encode(pieces.slice(0, len(pieces) // 2)), self._encode(pieces.slice(len(pieces) // 2))])
+
+    @staticmethod
+    def _join(parts: list) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        ids, counts, refused = zip(*parts, strict=True)
+        return [np.concatenate(x) for x in zip(*ids, strict=True)], [np.concatenate(x) for x in zip(*counts, strict=True)], np.concatenate(refused)
+
+    def _group_texts(self, ids: list[np.ndarray], counts: list[np.ndarray]) -> pa.Array:
+        """``a1,a2|b1;`` for the groups of every piece."""
+        lengths = [known[n] for n, known in zip(ids, self._lengths, strict=True)]
+        marks = [_marks(x, int(x.sum())) for x in lengths]
         both = np.flatnonzero(marks[0] & marks[1])
-        group = np.concatenate([np.searchsorted(both, np.flatnonzero(m)) for m in marks])
-        side = np.repeat([0, 1], [len(a), len(b)])
-        order = np.lexsort((np.arange(len(group)), side, group))
-        group, side, ids = group[order], side[order], np.concatenate([a, b])[order]
-        last_of_group = np.append(group[1:] != group[:-1], True)
-        last_of_side = np.append(side[1:] != side[:-1], True)
-        closing = pa.array([",", "|", ";"]).take(pa.array(np.where(last_of_group, 2, np.where(last_of_side, 1, 0))))
-        texts = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), closing, "")
-        starts = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
-        groups_before = np.searchsorted(both, np.concatenate([[0], ends]))
-        return "".join(texts.to_pylist()).encode(), starts[np.searchsorted(group, groups_before)].tolist()
-
-    def _look_up(self, pieces: list[bytes]) -> list[tuple[bytes, bytes, bytes] | None]:
-        missing = object()
-        found = [self._memo.get(p, missing) for p in pieces]
-        if unseen := [p for p, f in zip(pieces, found, strict=True) if f is missing]:
-            new: dict = {}
-            # Behind a piece that ends in white space the next one may be cut differently: such go alone.
-            whole = [p for p in unseen if _ENDS[p[-1]] or p[-2:-1] == b"\xc3"]
-            for k in range(0, len(whole), TOGETHER):
-                self._encode(whole[k : k + TOGETHER], new)
-            for p in unseen:
-                if p not in new:
-                    self._encode([p], new)
-            found = [new[p] if f is missing else f for p, f in zip(pieces, found, strict=True)]
-            if len(self._memo) + len(new) > MEMO_PIECES:
-                self._memo.clear()
-            self._memo.update(new)
-        return found
-
-    def align(self, texts: pa.Array) -> Aligned:
+        place = np.concatenate([2 * np.searchsorted(both, np.flatnonzero(m)) + side for side, m in enumerate(marks)])
+        order = np.argsort(place, kind="stable")  # groups in order, A before B
+        place = place[order]
+        last = np.append(place[1:] != place[:-1], True)
+        written = self._written.take(pa.array(3 * np.concatenate(ids)[order] + last * (1 + place % 2)))
+        data, offsets = _flat(written, np.uint8)
+        return _packed(data, offsets[_starts(counts[0] + counts[1])])
+
+    def align(self, texts: pa.Array, groups: bool = False) -> Aligned:
         """Tokens of a space and every text. Null and empty texts and those whose bytes a tokenizer changes have none."""
         empty = np.equal(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), 0)
         nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
-        spaced = pc.binary_join_element_wise(nothing, pc.fill_null(texts, "").cast(pa.large_string()), space).cast(pa.large_binary())
-        data, rows = _flat(spaced, np.uint8)
+        data, rows = _flat(pc.binary_join_element_wise(nothing, pc.fill_null(texts, "").cast(pa.large_string()), space), np.uint8)
         starts = np.zeros(len(data) + 1, dtype=bool)
         starts[1:-1] = (data[1:] == 32) & (_ENDS[data[:-1]] | (np.append([0, 0], data)[1 : len(data)] == 0xC3))
         starts[rows] = True
         bounds = np.flatnonzero(starts)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
-        pieces = pieces.dictionary_encode()
-        which, rows = pieces.indices.to_numpy(), np.searchsorted(bounds, rows)
-        found = self._look_up(pieces.dictionary.to_pylist())
-        refused = np.array([f is None for f in found], dtype=bool)
-        none = empty | (np.diff(np.concatenate([[0], np.cumsum(refused[which])])[rows]) > 0)
-        keep = ~np.repeat(none, np.diff(rows))
-        rows = np.concatenate([[0], np.cumsum(np.where(none, 0, np.diff(rows)))])
-        which = pa.array(which[keep])
-        columns = [pa.array([f and f[k] for f in found], pa.large_binary()).take(which) for k in range(3)]
-        (a, a_at), (b, b_at), (groups, groups_at) = (_flat(c, kind) for c, kind in zip(columns, ("<u4", "<u4", np.uint8), strict=True))
-        size = int(self._lengths[0][a].sum())
-        ends = [_marks(lengths[n], size) for n, lengths in zip((a, b), self._lengths, strict=True)]
-        bytes_rows = np.concatenate([[0], np.cumsum(self._lengths[0][a])])[a_at[rows]]
-        groups = pa.Array.from_buffers(pa.large_binary(), len(rows) - 1, [None, pa.py_buffer(groups_at[rows]), pa.py_buffer(np.ascontiguousarray(groups))])
-        return Aligned(a, b, a_at[rows], b_at[rows], *ends, bytes_rows, groups)
+        rows = np.searchsorted(bounds, rows)
+        pieces = _packed(data, bounds).dictionary_encode()
+        which, pieces = pieces.indices.to_numpy(), pieces.dictionary
+        # Behind a piece that ends in white space the next one may be cut differently: such are encoded one by one.
+        letters, ends = _flat(pieces, np.uint8)
+        joined = _ENDS[letters[ends[1:] - 1]] | (letters[ends[1:] - 2] == 0xC3)
+        order = np.argsort(~joined, kind="stable")
+        pieces, n = pieces.take(pa.array(order)), int(joined.sum())
+        parts = [self._encode(pieces.slice(k, min(TOGETHER, n - k))) for k in range(0, n, TOGETHER)]
+        parts += [self._encode(pieces.slice(k, 1)) for k in range(n, len(pieces))]
+        none = [np.empty(0, dtype=np.int64)] * 2
+        ids, counts, refused = self._join(parts or [(none, none, np.empty(0, dtype=bool))])
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        which = place[which]
+        none = empty | (np.diff(_starts(refused[which])[rows]) > 0)
+        which = which[~np.repeat(none, np.diff(rows))]
+        rows = _starts(np.where(none, 0, np.diff(rows)))
+        chosen = pa.array(which)
+        (a, a_at), (b, b_at) = (_flat(_packed(n.astype(np.int32), _starts(c)).take(chosen), np.int32) for n, c in zip(ids, counts, strict=True))
+        length = self._lengths[0][a]
+        written = None
+        if groups:
+            text, text_at = _flat(self._group_texts(ids, counts).take(chosen), np.uint8)
+            written = _packed(text, text_at[rows])
+        return Aligned(a, b, a_at[rows], b_at[rows], _marks(length, int(length.sum())), _marks(self._lengths[1][b], int(length.sum())),
+                       _starts(length)[a_at[rows]], written)
 
 
 _pairs: dict[str, TokenPair] = {}
