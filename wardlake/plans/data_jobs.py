@@ -11,7 +11,7 @@ from wardlake.functions.time import month_start
 from wardlake.operators import approx, audit, procedures, quality
 from wardlake.operators import reports as r
 from wardlake.session import fresh_dir, stable_dir
-from wardlake.sources import export, ingest, seed
+from wardlake.sources import export, ingest, seed, validated
 from wardlake.sources.tables import HospitalTables
 
 #: Date the integrity checks treat as today.
@@ -99,6 +99,12 @@ def merge_encounter_changes(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def encounter_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of every encounter with the time span in which it held."""
+    t = _t(spark, source)
+    return audit.encounter_versions(t.encounter, t.encounter_change)
+
+
 def capture_audit(spark: SparkSession, source: str) -> DataFrame:
     t = _t(spark, source)
     return audit.audit_rows(t.encounter, t.encounter_change)
@@ -180,3 +186,8 @@ def load_if_empty(spark: SparkSession, source: str) -> DataFrame:
 def ingest_hospital_tables(spark: SparkSession, source: str) -> DataFrame:
     """Typed, de-duplicated copies of the twelve tables, with counts and key high-water marks."""
     return ingest.ingest_tables(spark, source, stable_dir(spark, "ingest"))
+
+
+def load_valid_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Write the tables that keep all constraints, and return the rows refused."""
+    return validated.load_valid(spark, source, stable_dir(spark, "valid_tables"), CHECK_AS_OF)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators import reports as r
+from wardlake.operators import stays
 from wardlake.sources.tables import HospitalTables
 
 #: Month the monthly workload reports describe by default.
@@ -140,3 +141,13 @@ def first_free_slot(spark: SparkSession, source: str) -> DataFrame:
 def january_roster_calendar(spark: SparkSession, source: str) -> DataFrame:
     """The weekly roster laid over January 2027."""
     return r.roster_calendar(_t(spark, source), dt.date(2027, 1, 1), dt.date(2027, 1, 31))
+
+
+def bed_occupancy(spark: SparkSession, source: str) -> DataFrame:
+    """Beds in use at the end of every day up to 8 January 2027."""
+    return stays.bed_occupancy(_t(spark, source), dt.date(2027, 1, 8))
+
+
+def readmissions(spark: SparkSession, source: str) -> DataFrame:
+    """Returns to hospital within 30 days, per month and unit of discharge."""
+    return stays.readmissions(_t(spark, source))
