@@ -424,8 +424,10 @@ def patch_staff(api, professionals):
                 rule = "bad_degree"
             elif "license_no" in ch and any(q != pid and v == ch["license_no"] for q, v in lic.items()):
                 rule = "duplicate_license"
-            elif "license_no" in ch:
-                lic[pid] = ch["license_no"]
+            if rule is None:
+                lic[pid] = ch.get("license_no", lic[pid])
+                res.update({pid} if "residency_year" in ch else ())
+                pre.update({pid} if "degree" in ch else ())
         out[r["seq"]] = ("updated" if rule is None else "rejected", rule)
     return out
 
@@ -570,29 +572,13 @@ def cascade_rekey(api, tables):
 
 
 def sync_allergies(api, patients, allergies):
-    """Last applied allergy list per patient, with the dictionary grown one name at a time."""
-    by_name = {}
-    for a in sorted(allergies, key=lambda a: a["allergy_id"]):
-        by_name.setdefault(a["name"], a["allergy_id"])
-    next_id = max(a["allergy_id"] for a in allergies)
-    statuses = patch_patients(api, patients)
-    latest = {}
+    """(patient, name) of every name in a patient's last list, with whether the dictionary lacked it."""
+    known, ids, latest = {a["name"] for a in allergies}, {p["patient_id"] for p in patients}, {}
     for r in requests(api, "patch_patient"):
         d = body(r["body"])
-        if statuses[r["seq"]][0] != "updated" or d.get("allergies") is None:
-            continue
-        names = d["allergies"] if isinstance(d["allergies"], list) else []
-        cleaned = []
-        for n in names:
-            n = text(n).strip() if n is not None else ""
-            if n and n not in cleaned:
-                cleaned.append(n)
-        for n in cleaned:
-            if n not in by_name:
-                next_id += 1
-                by_name[n] = next_id
-        latest[as_int(d["patient_id"])] = sorted(cleaned)
-    return {p: (tuple(by_name[n] for n in names), tuple(names)) for p, names in latest.items()}
+        if d is not None and as_int(d.get("patient_id")) in ids and isinstance(d.get("allergies"), list):
+            latest[as_int(d["patient_id"])] = {text(n).strip() for n in d["allergies"] if n is not None} - {""}
+    return {(p, n, n not in known) for p, names in latest.items() for n in names}
 
 
 def reschedule_shifts(api, roster, professionals):

@@ -151,9 +151,8 @@ def test_cascade_rekey(case):
 def test_sync_allergies(case):
     folder, t, api = case
     want = model.sync_allergies(api, rows(folder, "patient"), rows(folder, "allergy"))
-    got = {r.patient_id: (tuple(r.allergy_ids), tuple(r.allergies))
-           for r in apply.sync_allergies(t, t.api_request).outcomes.collect()}
-    assert got == want
+    got = apply.sync_allergies(t, t.api_request).outcomes.collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
 def test_reschedule_shifts(case):

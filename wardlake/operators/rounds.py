@@ -1,13 +1,7 @@
-"""Changes whose requests compete on more than one key.
-
-With requests (national id, licence) = (n1, L1), (n2, L1), (n2, L2), the third
-succeeds only because the second failed, so two independent first-wins windows
-would be wrong. These operators settle requests in rounds: a round decides every
-pending request that is the earliest pending one on each key it reads or writes;
-its verdict then depends only on requests already decided. Most requests share no
-key with another and settle in the first round; each later round works on the few
-that remain, and every round is checkpointed to the session's checkpoint folder so
-lineage stays short and a lost executor recomputes at most one round.
+"""Changes of staff and care units, whose national ids, licences and names must stay unique.
+
+Requests that want the same value are decided in order, all others at once; see
+:mod:`wardlake.operators.contested`.
 """
 
 from __future__ import annotations
@@ -20,6 +14,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import requests as rq
 from wardlake.functions.ids import dense_rank_after, high_water
 from wardlake.operators.apply import RUN_DATE, Applied, _as_bool, flag_in
+from wardlake.operators.contested import settle_first_claims, settle_unique_changes
 from wardlake.schema import DEGREES, RESIDENCY_YEARS, UNIT_KINDS
 from wardlake.functions.materialize import settle
 from wardlake.sources.tables import HospitalTables
@@ -27,22 +22,6 @@ from wardlake.sources.tables import HospitalTables
 _NATIONAL_ID = r"\A[0-9]{11}\z"
 
 
-def _earliest_on_keys(pending: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Seqs of pending requests that are the earliest pending request on every non-NULL key.
-
-    Keys of different columns are compared as one namespace when they share a
-    prefix, so a licence read by one request and written by another collide.
-    """
-    keys = None
-    for col in key_cols:
-        part = pending.select("seq", F.col(col).alias("k")).where(F.col("k").isNotNull())
-        keys = part if keys is None else keys.unionByName(part)
-    first = keys.groupBy("k").agg(F.min("seq").alias("first"))
-    return (keys.join(first, "k").groupBy("seq")
-            .agg(F.bool_and(F.col("seq") == F.col("first")).alias("ready"))
-            .where("ready").select("seq"))
-
-
 # --------------------------------------------------------------------------- registration
 
 def _staff_static(as_of: dt.date) -> Column:
@@ -76,32 +55,14 @@ def register_staff(t: HospitalTables, api_request: DataFrame, as_of: dt.date = R
     req = req.withColumn("static", _staff_static(as_of))
     req = flag_in(req, "national_id", t.person, "national_id", "nid_held")
     req = flag_in(req, "license_no", t.professional, "license_no", "lic_held")
-    spark = api_request.sparkSession
-
-    pending = settle(req.where(F.col("static").isNull() & ~F.col("nid_held")).select(
-        "seq", F.concat(F.lit("n:"), "national_id").alias("nid"), F.concat(F.lit("l:"), "license_no").alias("lic"),
-        "lic_held"))
-    taken = spark.createDataFrame([], "k string")
-    verdicts = []
-    while not pending.isEmpty():
-        ready = pending.join(_earliest_on_keys(pending, ["nid", "lic"]), "seq", "left_semi")
-        held = taken.withColumn("t", F.lit(True))
-        decided = (ready.join(held.withColumnRenamed("k", "nid").withColumnRenamed("t", "nid_taken"), "nid", "left")
-                   .join(held.withColumnRenamed("k", "lic").withColumnRenamed("t", "lic_taken"), "lic", "left")
-                   .select("seq", "nid", "lic", rq.first_rule(
-                       ("duplicate_national_id", F.col("nid_taken")),
-                       ("duplicate_license", F.col("lic_held") | F.col("lic_taken"))).alias("rule")))
-        decided = settle(decided)
-        verdicts.append(decided.select("seq", "rule"))
-        won = decided.where(F.col("rule").isNull())
-        taken = settle(taken.unionByName(won.select(F.col("nid").alias("k")))
-                     .unionByName(won.select(F.col("lic").alias("k"))))
-        pending = settle(pending.join(decided, "seq", "left_anti"))
-    settled = spark.createDataFrame([], "seq long, dyn_rule string")
-    for v in verdicts:
-        settled = settled.unionByName(v.withColumnRenamed("rule", "dyn_rule"))
-    req = req.join(settled, "seq", "left")
-    rule = F.coalesce(F.col("static"), F.when(F.col("nid_held"), F.lit("duplicate_national_id")), F.col("dyn_rule"))
+    free = req.where(F.col("static").isNull() & ~F.col("nid_held") & ~F.col("lic_held")).select("seq", "national_id", "license_no")
+    settled = settle_first_claims(free, {"national_id": "duplicate_national_id", "license_no": "duplicate_license"})
+    taken = (free.join(settled.where("rule is null"), "seq", "left_semi")
+             .select("national_id", F.col("seq").alias("taken_at"), F.lit(True).alias("nid_taken")))
+    req = (req.join(settled.withColumnRenamed("rule", "dyn_rule"), "seq", "left").join(taken, "national_id", "left"))
+    nid_held = F.col("nid_held") | (F.col("lic_held") & F.col("nid_taken") & (F.col("taken_at") < F.col("seq")))
+    rule = F.coalesce(F.col("static"), F.when(nid_held, F.lit("duplicate_national_id")),
+                      F.when(F.col("lic_held"), F.lit("duplicate_license")), F.col("dyn_rule"))
     req = req.withColumn("rule", rule)
     ids = dense_rank_after(req.where(F.col("rule").isNull()).select("seq"), "seq",
                            high_water(t.person, "person_id"), "new_id")
@@ -126,38 +87,32 @@ _PATCHABLE = ["phone", "address", "license_no", "specialty", "residency_year", "
 def patch_staff(t: HospitalTables, api_request: DataFrame) -> Applied:
     """Apply partial updates to residents and preceptors, keeping licences unique at every step.
 
-    Each licence change reads who holds the new licence and writes both the new and
-    the released licence, so a request is ready when it is the earliest pending one
-    for its person, its new licence and the licence its person holds now.
+    A role that an applied update gives counts for the person's later requests.
     """
     req = rq.requests_of(api_request, "patch_staff").select(
         "seq", rq.BODY, rq.raw("role").alias("role"), rq.raw("person_id").alias("pid_text"),
         rq.long_field("person_id").alias("person_id"),
         F.from_json(rq.raw("changes"), "map<string,string>").alias("changes"))
-    prof = t.professional
-    residents = prof.where(F.col("residency_year").isNotNull()).select(F.col("person_id").alias("rid"))
-    preceptors = prof.where(F.col("degree").isNotNull()).select(F.col("person_id").alias("did"))
-    req = flag_in(req, "person_id", residents, "rid", "is_resident")
-    req = flag_in(req, "person_id", preceptors, "did", "is_preceptor")
-
     def change(key: str) -> Column:
         return F.try_element_at(F.col("changes"), F.lit(key))
 
-    holds_role = ((F.col("role") == "resident") & F.col("is_resident")) | \
-                 ((F.col("role") == "preceptor") & F.col("is_preceptor"))
-    static = rq.first_rule(
-        ("bad_json", ~rq.body_ok()),
-        ("missing_field", rq.missing("role") | F.col("pid_text").isNull()),
-        ("not_found", ~holds_role),
+    def roles(year: Column, degree: Column) -> Column:
+        return F.array_compact(F.array(F.when(year.isNotNull(), F.lit("resident")), F.when(degree.isNotNull(), F.lit("preceptor"))))
+
+    unreadable = rq.first_rule(("bad_json", ~rq.body_ok()), ("missing_field", rq.missing("role") | F.col("pid_text").isNull()))
+    flaw = rq.first_rule(
+        ("not_found", F.col("person_id").isNull() | ~F.col("role").isin("resident", "preceptor")),
         ("cleared_required", (change("phone") == "") | (change("license_no") == "") | (change("specialty") == "")),
         ("bad_residency_year", change("residency_year").isNotNull() & ~change("residency_year").isin(*RESIDENCY_YEARS)),
         ("bad_degree", change("degree").isNotNull() & ~change("degree").isin(*DEGREES)))
-    req = req.withColumn("static", static).withColumn("new_lic", change("license_no"))
-    pending = req.where(F.col("static").isNull() & F.col("new_lic").isNotNull()).select(
-        "seq", F.col("person_id").alias("owner"), F.col("new_lic").alias("new_value"))
-    base = prof.select(F.col("person_id").alias("owner"), F.col("license_no").alias("value"))
-    settled = settle_unique_changes(pending, base, "duplicate_license").withColumnRenamed("rule", "dyn_rule")
-    req = settle(req.join(settled, "seq", "left").withColumn("rule", F.coalesce("static", "dyn_rule")))
+    req = req.withColumn("unreadable", unreadable)
+    pending = req.where("unreadable is null").select(
+        "seq", F.col("person_id").alias("owner"), change("license_no").alias("value"), F.col("role").alias("needs"),
+        roles(change("residency_year"), change("degree")).alias("grants"), flaw.alias("flaw"))
+    stored = t.professional.select(F.col("person_id").alias("owner"), F.col("license_no").alias("value"),
+                                   roles(F.col("residency_year"), F.col("degree")).alias("grants"))
+    settled = settle_unique_changes(pending, stored, "duplicate_license")
+    req = settle(req.join(settled, "seq", "left").withColumn("rule", F.coalesce("unreadable", "rule")))
     outcomes = req.select("seq", F.when(F.col("rule").isNull(), F.lit("updated")).otherwise(F.lit("rejected"))
                           .alias("status"), "rule")
     return Applied(outcomes, _patched_staff_tables(t, req.where(F.col("rule").isNull())))
@@ -184,46 +139,6 @@ def _patched_staff_tables(t: HospitalTables, applied: DataFrame) -> dict[str, Da
 
 # --------------------------------------------------------------------------- unique values that change
 
-def settle_unique_changes(pending: DataFrame, base: DataFrame, conflict_rule: str) -> DataFrame:
-    """Verdicts for requests that set a unique value of an owner, in seq order.
-
-    ``pending`` has (seq, owner, new_value); ``base`` has the stored (owner, value).
-    A request conflicts when another owner holds ``new_value`` at that moment, with
-    values released by earlier applied requests free again. A request is ready when
-    it is the earliest pending one for its owner, its new value and the value its
-    owner holds now. Returns (seq, rule) with rule NULL for applied requests.
-    """
-    spark = pending.sparkSession
-    pending = settle(pending)
-    overrides = spark.createDataFrame([], "owner long, value string")
-    verdicts = spark.createDataFrame([], "seq long, rule string")
-    while not pending.isEmpty():
-        current = (base.join(pending.select("owner").distinct(), "owner", "left_semi")
-                   .join(overrides.withColumnRenamed("value", "o_value"), "owner", "left")
-                   .select("owner", F.coalesce("o_value", "value").alias("cur_value")))
-        keyed = (pending.join(current, "owner", "left")
-                 .select("seq", "owner", "new_value",
-                         F.concat(F.lit("o:"), F.col("owner").cast("string")).alias("ko"),
-                         F.concat(F.lit("v:"), "new_value").alias("kn"),
-                         F.concat(F.lit("v:"), "cur_value").alias("kc")))
-        ready = keyed.join(_earliest_on_keys(keyed, ["ko", "kn", "kc"]), "seq", "left_semi")
-        # holders of each wanted value right now: stored holders not overridden, plus overrides
-        wanted = ready.select(F.col("new_value").alias("value")).distinct()
-        stored = (base.join(wanted, "value", "left_semi").join(overrides.select("owner"), "owner", "left_anti"))
-        holders = stored.unionByName(overrides.join(wanted, "value", "left_semi"))
-        clash = (ready.join(holders.withColumnRenamed("owner", "holder").withColumnRenamed("value", "new_value"),
-                            "new_value")
-                 .where(F.col("holder") != F.col("owner")).select("seq").distinct().withColumn("dup", F.lit(True)))
-        decided = settle(ready.join(clash, "seq", "left").select(
-            "seq", "owner", "new_value",
-            F.when(F.col("dup") == F.lit(True), F.lit(conflict_rule)).alias("rule")))
-        verdicts = settle(verdicts.unionByName(decided.select("seq", "rule")))
-        applied = decided.where(F.col("rule").isNull()).select("owner", F.col("new_value").alias("value"))
-        overrides = settle(overrides.join(applied.select("owner"), "owner", "left_anti").unionByName(applied))
-        pending = settle(pending.join(decided, "seq", "left_anti"))
-    return verdicts
-
-
 def update_units(t: HospitalTables, api_request: DataFrame) -> Applied:
     """Overwrite name, kind and beds of existing units (never insert); names stay unique."""
     req = rq.requests_of(api_request, "update_unit").select(
@@ -239,11 +154,12 @@ def update_units(t: HospitalTables, api_request: DataFrame) -> Applied:
         ("bad_kind", ~F.col("kind").isin(*UNIT_KINDS)),
         ("negative_beds", F.col("beds") < 0))
     req = req.withColumn("static", static)
-    pending = req.where(F.col("static").isNull()).select(
-        "seq", F.col("unit_id").alias("owner"), F.col("name").alias("new_value"))
-    base = t.units.select(F.col("unit_id").alias("owner"), F.col("name").alias("value"))
-    settled = settle_unique_changes(pending, base, "duplicate_name").withColumnRenamed("rule", "dyn_rule")
-    req = settle(req.join(settled, "seq", "left").withColumn("rule", F.coalesce("static", "dyn_rule")))
+    no_roles = F.array().cast("array<string>").alias("grants")
+    pending = req.where("static is null").select("seq", F.col("unit_id").alias("owner"), F.col("name").alias("value"),
+                                                 F.lit(None).cast("string").alias("needs"), no_roles, F.lit(None).cast("string").alias("flaw"))
+    stored = t.units.select(F.col("unit_id").alias("owner"), F.col("name").alias("value"), no_roles)
+    settled = settle_unique_changes(pending, stored, "duplicate_name")
+    req = settle(req.join(settled, "seq", "left").withColumn("rule", F.coalesce("static", "rule")))
     last = (req.where(F.col("rule").isNull()).groupBy("unit_id")
             .agg(F.max_by(F.struct("name", "kind", "beds"), "seq").alias("new")))
     units = (t.units.join(last, "unit_id", "left")

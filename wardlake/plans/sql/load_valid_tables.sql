@@ -1,19 +1,19 @@
 -- Table by table: rows that break a value check, then a reference to a written row, then a unique value.
 WITH
-p0 AS (SELECT DISTINCT *, coalesce(trim(name) <> '' AND regexp_full_match(national_id, '[0-9]{11}') AND birth_date <= DATE '2027-01-09', false) AS ok FROM person),
+p0 AS (SELECT DISTINCT *, coalesce(regexp_matches(name, '\S') AND regexp_full_match(national_id, '[0-9]{11}') AND birth_date <= DATE '2027-01-09', false) AS ok FROM person),
 p AS (SELECT *, CASE WHEN NOT ok THEN 'value' WHEN person_id > (SELECT min(o.person_id) FROM p0 o WHERE o.ok AND o.national_id = p0.national_id) THEN 'duplicate' END AS rule FROM p0),
-a0 AS (SELECT DISTINCT *, coalesce(trim(name) <> '', false) AS ok FROM allergy),
+a0 AS (SELECT DISTINCT *, coalesce(regexp_matches(name, '\S'), false) AS ok FROM allergy),
 a AS (SELECT *, CASE WHEN NOT ok THEN 'value' WHEN allergy_id > (SELECT min(o.allergy_id) FROM a0 o WHERE o.ok AND o.name = a0.name) THEN 'duplicate' END AS rule FROM a0),
 u0 AS (SELECT DISTINCT *, coalesce(kind IN ('Enfermaria', 'UTI', 'Pronto-Socorro', 'Ambulatorio') AND beds >= 0, false) AS ok FROM care_unit),
 u AS (SELECT *, CASE WHEN NOT ok THEN 'value' WHEN unit_id > (SELECT min(o.unit_id) FROM u0 o WHERE o.ok AND o.name = u0.name) THEN 'duplicate' END AS rule FROM u0),
-m0 AS (SELECT DISTINCT *, coalesce(trim(name) <> '' AND expected_minutes > 0 AND coalesce(risk_level, 'ALTO') IN ('BAIXO', 'MEDIO', 'ALTO'), false) AS ok FROM med_procedure),
+m0 AS (SELECT DISTINCT *, coalesce(regexp_matches(name, '\S') AND expected_minutes > 0 AND coalesce(risk_level, 'ALTO') IN ('BAIXO', 'MEDIO', 'ALTO'), false) AS ok FROM med_procedure),
 m AS (SELECT *, CASE WHEN NOT ok THEN 'value' WHEN procedure_id > (SELECT min(o.procedure_id) FROM m0 o WHERE o.ok AND o.code = m0.code) THEN 'duplicate' END AS rule FROM m0),
 persons AS (SELECT person_id FROM p WHERE rule IS NULL),
 units AS (SELECT unit_id FROM u WHERE rule IS NULL),
 c AS (SELECT DISTINCT patient_id, CASE
         WHEN coalesce(blood_type, '') NOT IN ('A+', 'A-', 'B+', 'B-', 'AB+', 'AB-', 'O+', 'O-') THEN 'value'
         WHEN patient_id NOT IN (FROM persons) THEN 'parent' END AS rule FROM patient),
-s0 AS (SELECT DISTINCT *, CASE WHEN NOT coalesce(trim(specialty) <> '' AND hired_on <= DATE '2027-01-09', false) THEN 'value'
+s0 AS (SELECT DISTINCT *, CASE WHEN NOT coalesce(regexp_matches(specialty, '\S') AND hired_on <= DATE '2027-01-09', false) THEN 'value'
         WHEN person_id NOT IN (FROM persons) THEN 'parent' END AS early FROM professional),
 s AS (SELECT *, CASE WHEN early IS NOT NULL THEN early
         WHEN person_id > (SELECT min(o.person_id) FROM s0 o WHERE o.early IS NULL AND o.license_no = s0.license_no) THEN 'duplicate' END AS rule FROM s0),

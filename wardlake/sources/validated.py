@@ -37,7 +37,7 @@ class Constraints:
 
 
 def _filled(column: str) -> Column:
-    return F.trim(F.col(column)) != ""
+    return F.col(column).rlike(r"\S")
 
 
 #: In an order that puts parents before their children.
