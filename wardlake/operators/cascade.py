@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from wardlake.functions import requests as rq
 from wardlake.functions.materialize import settle
 from wardlake.operators.apply import Applied
-from wardlake.operators.rounds import _earliest_on_keys
 from wardlake.sources.tables import HospitalTables
 
 #: Tables a request may address, with their single-column key.
@@ -111,6 +110,25 @@ def _closure_and_guards(t: HospitalTables, roots: DataFrame) -> tuple[DataFrame,
     return _union(rows).distinct(), _union(guards).distinct()
 
 
+def _undisturbed(pending: DataFrame, reads: DataFrame, writes: DataFrame) -> DataFrame:
+    """Pending requests whose outcome no earlier pending one can change.
+
+    ``reads`` and ``writes`` hold (seq, k): what decides a request, and what it may remove. Requests that
+    only remove from the same group do not wait for each other.
+    """
+    first = writes.join(pending.select("seq"), "seq", "left_semi").groupBy("k").agg(F.min("seq").alias("first"))
+    waiting = reads.join(first, "k").where(F.col("first") < F.col("seq")).select("seq")
+    return pending.join(waiting, "seq", "left_anti")
+
+
+def _earliest_on_keys(pending: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Seqs of pending requests that are the earliest pending one on every key they hold, NULLs aside."""
+    keys = pending.select("seq", F.explode(F.array_compact(F.array(*key_cols))).alias("k"))
+    first = keys.groupBy("k").agg(F.min("seq").alias("first"))
+    return (keys.join(first, "k").groupBy("seq").agg(F.bool_and(F.col("seq") == F.col("first")).alias("ready"))
+            .where("ready").select("seq"))
+
+
 def _existing_roots(t: HospitalTables) -> DataFrame:
     return _union([t.table(name).select(F.lit(name).alias("table"), F.col(key).alias("key"))
                    for name, key in KEYS.items()]).where(F.col("key").isNotNull()).distinct()
@@ -132,18 +150,15 @@ def cascade_delete(t: HospitalTables, api_request: DataFrame) -> Applied:
     counts = settle(_members(t).join(guarded, "group", "left_semi").groupBy("group", "row").agg(F.lit(1).alias("one"))
                     .groupBy("group").agg(F.count("*").alias("members")))
     members = settle(_members(t).join(closure.select("row").distinct(), "row", "left_semi").distinct())
-    keyed = settle(roots.select("seq", _row_of_root().alias("k"))
-                   .unionByName(closure.select("seq", F.col("row").alias("k")))
-                   .unionByName(guards.select("seq", F.col("group").alias("k")))
-                   .unionByName(closure.join(members, "row").select("seq", F.col("group").alias("k")))
-                   .distinct())
+    reads = settle(roots.select("seq", _row_of_root().alias("k")).unionByName(guards.select("seq", F.col("group").alias("k"))))
+    writes = settle(closure.select("seq", F.col("row").alias("k"))
+                    .unionByName(closure.join(members, "row").select("seq", F.col("group").alias("k"))).distinct())
     spark = api_request.sparkSession
     deleted = spark.createDataFrame([], "row string")
     verdicts = spark.createDataFrame([], "seq long, status string")
     pending = roots.select("seq", _row_of_root().alias("root"))
     while not pending.isEmpty():
-        ready = pending.join(_earliest_on_keys(keyed.join(pending.select("seq"), "seq", "left_semi")
-                                               .withColumnRenamed("k", "key_"), ["key_"]), "seq", "left_semi")
+        ready = settle(_undisturbed(pending, reads, writes))
         gone = deleted.withColumn("gone", F.lit(True))
         present = (closure.join(ready.select("seq"), "seq", "left_semi")
                    .join(gone, "row", "left").where(F.col("gone").isNull()).select("seq", "row"))

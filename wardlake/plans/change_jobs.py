@@ -6,11 +6,10 @@ their input); the returned frame is the written outcome table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions import requests as rq
 from wardlake.operators import apply, cascade, intake, messages, rounds, sequential
 from wardlake.operators.apply import Applied
 from wardlake.session import fresh_dir
@@ -132,6 +131,9 @@ def sync_allergies(spark: SparkSession, source: str) -> DataFrame:
     return _run(spark, source, "sync_allergies", apply.sync_allergies)
 
 
+#: Statuses that refuse a request and say why.
+REFUSALS = ["not_found", "restricted", "key_taken", "blocked_billed"]
+
 #: Operations whose rejections are explained, with the operator that decides them.
 EXPLAINED_OPS = {
     "add_unit": apply.add_units, "add_performed": apply.add_performed, "admit_patient": apply.admit_patients,
@@ -144,17 +146,26 @@ EXPLAINED_OPS = {
 }
 
 
+def write_outcomes(t: HospitalTables, path: str) -> DataFrame:
+    """Decide all requests, operation by operation, and write one log of ``op, seq, status, rule`` to ``path``.
+
+    An operation that tells its refusals by their status alone (a delete that is ``restricted``) has that
+    status as its rule.
+    """
+    ops = rq.requests_of(t.api_request).select("seq", "op")
+    for operator in dict.fromkeys(EXPLAINED_OPS.values()):
+        outcomes = operator(t, t.api_request).outcomes
+        rule = F.when(F.col("status").isin(REFUSALS), F.col("status"))
+        if "rule" in outcomes.columns:
+            rule = F.coalesce("rule", rule)
+        outcomes.join(ops, "seq").select("op", "seq", "status", rule.alias("rule")).write.mode("append").parquet(path)
+    return t.spark.read.parquet(path)
+
+
 def explain_rejections(spark: SparkSession, source: str) -> DataFrame:
-    """Every rejected request with a readable message and remedy."""
-    t = _t(spark, source)
-    parts = []
-    for name, op in EXPLAINED_OPS.items():
-        outcomes = op(t, t.api_request).outcomes
-        if "rule" not in outcomes.columns:  # the status itself names the rule
-            outcomes = outcomes.withColumn("rule", F.when(~F.col("status").isin("removed", "deleted", "rekeyed", "updated"), F.col("status")))
-        parts.append(outcomes.select(F.lit(name).alias("op"), "seq", "status", "rule"))
-    return messages.explain(reduce(lambda a, b: a.unionByName(b), parts)).select(
-        "op", "seq", "status", "rule", "message", "hint")
+    """Every rejected request of the outcome log with a readable message and remedy."""
+    outcomes = write_outcomes(_t(spark, source), fresh_dir(spark, "request_outcomes"))
+    return messages.explain(outcomes).select("op", "seq", "status", "rule", "message", "hint")
 
 
 def cascade_delete(spark: SparkSession, source: str) -> DataFrame:
