@@ -94,13 +94,20 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Runs of an array as binary values."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+    """Runs of an array as binary values, all first bytes of a run before its second ones.
+
+    Counts and sorted keys mostly differ in one or two bytes; apart from those, the others compress to little.
+    """
+    each = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)
+    bounds = bounds.tolist()
+    return pa.array([each[a:b].T.tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
 
 
 def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+    """The values of ``_pack`` end to end."""
+    size = np.dtype(kind).itemsize
+    runs = [np.frombuffer(run, dtype=np.uint8).reshape(size, -1).T for run in column.to_pylist()]
+    return np.concatenate([np.empty((0, size), dtype=np.uint8), *runs]).view(kind).ravel()
 
 
 def _blocks(texts: DataFrame, shared, buckets: int, model: str | None, scored: bool) -> DataFrame:
@@ -116,11 +123,11 @@ def _blocks(texts: DataFrame, shared, buckets: int, model: str | None, scored: b
             [pa.array(bucket[bounds[:-1]]), pa.array(np.full(rows, block), mask=np.full(rows, not scored)), _pack(keys, bounds),
              packed if model == "target" else none, packed if model == "background" else none,
              pa.nulls(rows, pa.list_(pa.int64())), none], NAMES)
-        if scored:  # word numbers go byte by byte, which compresses better
+        if scored:
             docs = pa.concat_arrays(doc_ids)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([-1 - block]), pa.array([block]), pa.array([ids.view(np.uint8).reshape(-1, 4).T.tobytes()]), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs), pa.array([sizes.tobytes()])], NAMES)
+                [pa.array([-1 - block]), pa.array([block]), _pack(ids, np.array([0, len(ids)])), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs), _pack(sizes, np.array([0, len(sizes)]))], NAMES)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held, words = TaskContext.get().partitionId() << 32, [], 0
@@ -153,7 +160,7 @@ def _add_up(rows: pa.Table) -> pa.Table:
     for model in ("target", "background"):
         n = np.zeros(len(keys), dtype=np.int64)
         n[np.repeat(rows[model].is_valid().to_numpy(), sizes)] = _unpack(rows[model].drop_null(), np.int32)
-        totals.append(_pack(np.bincount(inverse, n, len(different)).astype(np.float32)[inverse], bounds))
+        totals.append(_pack(np.bincount(inverse, n, len(different)).astype(np.int32)[inverse], bounds))
     none = pa.nulls(len(rows), pa.binary())
     found = pa.Table.from_arrays([rows["bucket"], rows["block"], none, *totals, rows["doc_ids"], none], NAMES)
     return found.filter(found["block"].is_valid())
@@ -170,7 +177,7 @@ def score_texts(documents: DataFrame, target: DataFrame, background: DataFrame |
     def score(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("bucket")
         own, rows = rows.slice(0, 1), rows.slice(1)
-        ids = np.ascontiguousarray(_unpack(own["keys"], np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+        ids = _unpack(own["keys"], np.int32)
         sizes = _unpack(own["sizes"], np.int64)
         ends = np.cumsum(sizes)
         at, keys = _bigrams(ids, ends - sizes)
@@ -180,7 +187,7 @@ def score_texts(documents: DataFrame, target: DataFrame, background: DataFrame |
             words = getattr(shared.value, model)
             single = (words[ids] + 1.0) / (words.sum() + len(words))
             loss = -np.log(single)
-            loss[at] = -np.log((_unpack(rows[model], np.float32)[place].astype(np.float64) + BACKOFF * single[at]) / (words[ids[at - 1]] + BACKOFF))
+            loss[at] = -np.log((_unpack(rows[model], np.int32)[place] + BACKOFF * single[at]) / (words[ids[at - 1]] + BACKOFF))
             total = np.concatenate([[0.0], np.cumsum(loss)])
             means.append((total[ends] - total[ends - sizes]) / np.maximum(sizes, 1))
         return pa.Table.from_arrays(
