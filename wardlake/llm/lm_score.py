@@ -160,7 +160,7 @@ def _add_up(rows: pa.Table) -> pa.Table:
     for model in ("target", "background"):
         n = np.zeros(len(keys), dtype=np.int64)
         n[np.repeat(rows[model].is_valid().to_numpy(), sizes)] = _unpack(rows[model].drop_null(), np.int32)
-        totals.append(_pack(np.bincount(inverse, n, len(different)).astype(np.int32)[inverse], bounds))
+        totals.append(_pack(np.bincount(inverse, n, len(different)).astype(np.int64)[inverse], bounds))
     none = pa.nulls(len(rows), pa.binary())
     found = pa.Table.from_arrays([rows["bucket"], rows["block"], none, *totals, rows["doc_ids"], none], NAMES)
     return found.filter(found["block"].is_valid())
@@ -187,7 +187,7 @@ def score_texts(documents: DataFrame, target: DataFrame, background: DataFrame |
             words = getattr(shared.value, model)
             single = (words[ids] + 1.0) / (words.sum() + len(words))
             loss = -np.log(single)
-            loss[at] = -np.log((_unpack(rows[model], np.int32)[place] + BACKOFF * single[at]) / (words[ids[at - 1]] + BACKOFF))
+            loss[at] = -np.log((_unpack(rows[model], np.int64)[place] + BACKOFF * single[at]) / (words[ids[at - 1]] + BACKOFF))
             total = np.concatenate([[0.0], np.cumsum(loss)])
             means.append((total[ends] - total[ends - sizes]) / np.maximum(sizes, 1))
         return pa.Table.from_arrays(
