@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.store import keep_table
+from wardlake.llm.store import free_name, keep_table
 from wardlake.llm.words import SPACE, mix
 
 #: Digests to a filter shard, which one task builds.
@@ -181,20 +181,21 @@ def drop_copies(documents: DataFrame) -> DataFrame:
     """
     verdict = exact_duplicates(documents)
     dropped = verdict.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    repeated = keep_table(verdict.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
-    if repeated.isEmpty():
+    unclear = keep_table(verdict.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "unclear_ids")
+    if unclear.isEmpty():
         return documents.join(dropped, "doc_id", "left_anti")
-    return _drop_with_repeats(documents, verdict, repeated)
+    return _drop_by_text(documents, verdict, unclear)
 
 
-def _drop_with_repeats(documents: DataFrame, verdict: DataFrame, repeated: DataFrame) -> DataFrame:
-    """For tables in which an id names several rows: those rows are told apart by their text."""
+def _drop_by_text(documents: DataFrame, verdict: DataFrame, unclear: DataFrame) -> DataFrame:
+    """For tables in which ids are missing or name several rows: those rows are told apart by their text."""
     digest = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]", ""), 256)
-    plain = documents.join(repeated, documents["doc_id"].eqNullSafe(repeated["doc_id"]), "left_anti")
+    plain = documents.join(unclear, documents["doc_id"].eqNullSafe(unclear["doc_id"]), "left_anti")
     dropped = verdict.where(~F.col("kept")).select("doc_id").distinct()
-    kept = (verdict.where("kept").join(repeated.withColumnRenamed("doc_id", "rid"), F.col("doc_id").eqNullSafe(F.col("rid")), "left_semi")
-            .select(F.col("doc_id").alias("rid"), F.col("text_sha256").alias("own_sha256")).distinct())
-    named = documents.withColumn("own_sha256", digest).alias("d")
-    several = (named.join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.rid")) & (F.col("d.own_sha256") == F.col("k.own_sha256")), "left_semi")
-               .dropDuplicates(["doc_id", "own_sha256"]).drop("own_sha256"))
+    own = free_name(documents, "own_sha256")
+    kept = (verdict.where("kept").join(unclear.withColumnRenamed("doc_id", "rid"), F.col("doc_id").eqNullSafe(F.col("rid")), "left_semi")
+            .select(F.col("doc_id").alias("rid"), F.col("text_sha256").alias("digest")).distinct())
+    named = documents.withColumn(own, digest).alias("d")
+    several = (named.join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.rid")) & (F.col(f"d.{own}") == F.col("k.digest")), "left_semi")
+               .dropDuplicates(["doc_id", own]).drop(own))
     return plain.join(dropped, "doc_id", "left_anti").unionByName(several.select(*documents.columns))

@@ -1,6 +1,7 @@
 """Main text of web pages by wrapper induction: pages of one host share a template.
 
-Every page becomes a small tree of its block elements, in which siblings of the same kind are one node.
+Every page becomes a small tree of its block elements. Paragraphs, headings and list items of one parent
+are one node for each kind; containers stay apart, so that a menu and a story in plain ``div`` elements do.
 Trees of one host are aligned with its most common tree by simple tree matching (the largest
 order-preserving match of equal nodes). An aligned node whose text is the same on all of the host's
 pages is template; a varying one is a slot. Content is what varies and is not part of a menu, header,
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.store import keep_table
 
-#: Pages that must agree before a text counts as template.
-TEMPLATE_PAGES = 5
+#: Elements whose siblings are nodes of their own, up to so many of a kind; further ones share the last.
+APART = frozenset("div section ul ol dl table form header footer nav aside".split())
+MOST_APART = 12
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -91,6 +94,7 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
     stack, names = [0], ["root"]
     blocks: list[tuple[int, str]] = []
     held: list[str] = []
+    seen: dict[tuple[int, str], int] = {}
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -118,12 +122,16 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str]]]:
             del stack[-1], names[-1]
         kind = _kind(name, token[4])
         own = children[stack[-1]]
-        if kind not in own:
-            own[kind] = len(kinds)
+        key = kind
+        if name in APART:
+            count = seen[stack[-1], kind] = min(MOST_APART, seen.get((stack[-1], kind), 0) + 1)
+            key = f"{kind} {count}"
+        if key not in own:
+            own[key] = len(kinds)
             kinds.append(kind)
             depths.append(len(stack))
             children.append({})
-        stack.append(own[kind])
+        stack.append(own[key])
         names.append(name)
     held.append(source[at:])
     flush()
@@ -191,7 +199,8 @@ def match_trees(one: str, other: str) -> dict[int, int]:
 def content_nodes(shape: str, texts: set[int], template: set[int]) -> list[int]:
     """Nodes of a tree that hold content, given those with text and those whose text is constant.
 
-    If all text is constant, the host's pages are copies of one page, and nothing tells template from content.
+    Inside an article, constant text may be part of it: only what lies before its first or behind its last
+    varying text goes, and headings stay. If all text is constant, the host's pages are copies of one page, and nothing tells template from content.
     """
     kinds, parents, _ = tree_nodes(shape)
     chrome, article = [False] * len(kinds), [False] * len(kinds)
@@ -201,7 +210,10 @@ def content_nodes(shape: str, texts: set[int], template: set[int]) -> list[int]:
         chrome[k] = (up >= 0 and chrome[up]) or kind in CHROME or kind.endswith("!") or (kind == "header" and not article[k])
     own = [k for k in range(len(kinds)) if not chrome[k]]
     own = [k for k in own if article[k]] or own
-    return own if texts.intersection(own) <= template else [k for k in own if k not in template]
+    varying = [k for k in own if k in texts and k not in template]
+    if not varying:
+        return own
+    return [k for k in own if k not in template or (article[k] and (kinds[k] in HEADINGS or varying[0] < k < varying[-1]))]
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +246,7 @@ def find_wrappers(prints: DataFrame) -> DataFrame:
         _align, "host string, shape string, texts array<struct<node:int,n:bigint,low:bigint,high:bigint>>, slots array<int>"), "aligned_trees")
     constant = (aligned.select("host", "slots", F.explode("texts").alias("t")).groupBy("host", F.get("slots", F.col("t.node")).alias("slot"))
                 .agg(F.sum("t.n").alias("n"), F.min("t.low").alias("low"), F.max("t.high").alias("high"))
-                .where((F.col("slot") >= 0) & (F.col("low") == F.col("high")) & (F.col("n") >= TEMPLATE_PAGES))
+                .where((F.col("slot") >= 0) & (F.col("low") == F.col("high")) & (F.col("n") > 1))
                 .groupBy("host").agg(F.collect_list("slot").alias("constant")))
     nodes = F.col("texts.node")
     template = F.filter(nodes, lambda n: F.array_contains(F.coalesce("constant", F.array().cast("array<int>")), F.get("slots", n)))

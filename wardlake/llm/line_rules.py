@@ -22,6 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm.store import free_name
+
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -90,8 +92,8 @@ def _lines(text: Column) -> Column:
     return F.filter(judged, lambda line: line["n"] > 0)
 
 
-def judge_lines(documents: DataFrame) -> DataFrame:
-    """Adds one column ``quality`` with the counts and the verdict of every document.
+def judge_lines(documents: DataFrame, into: str = "quality") -> DataFrame:
+    """Adds one column ``into`` with the counts and the verdict of every document.
 
     Its fields: ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lost_words`` (words of
     failed lines), ``base_failed``, ``kept`` and ``clean_text`` (the text without failed lines). A null or
@@ -117,9 +119,10 @@ def judge_lines(documents: DataFrame) -> DataFrame:
                         m["clean_text"].alias("clean_text"))
 
     counts = _with(_words(text), lambda words: _with(_lines(text), lambda lines: measure(words, lines)))
-    return documents.withColumn("quality", _with(counts, verdict))
+    return documents.withColumn(into, _with(counts, verdict))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that pass, as they were."""
-    return judge_lines(documents).where("quality.kept").select(*[documents[c] for c in documents.columns])
+    verdict = free_name(documents, "verdict")
+    return judge_lines(documents, verdict).where(F.col(verdict)["kept"]).drop(verdict)

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.store import keep_table
+from wardlake.llm.store import free_name, keep_table
 
 #: Documents that one block folds, on average half as many.
 BLOCK = 256
@@ -147,8 +147,9 @@ def take_mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     """The mixed table: every document as many times as the mix takes it, all columns as they were."""
     copies = (mix_sources(documents, weights, share, most).where("copies > 0")
               .select(F.col("source").alias("mix_source"), F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_size"), "copies").distinct())
-    own = documents.withColumn("mix_words", word_count())
+    words, copy = free_name(documents, "mix_words"), free_name(documents, "mix_copy")
+    own = documents.withColumn(words, word_count())
     joined = own.join(copies, own["source"].eqNullSafe(copies["mix_source"]) & own["doc_id"].eqNullSafe(copies["mix_id"])
-                      & (own["mix_words"] == copies["mix_size"]))
-    repeated = joined.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), copies["copies"])))
+                      & (own[words] == copies["mix_size"]))
+    repeated = joined.withColumn(copy, F.explode(F.sequence(F.lit(1), copies["copies"])))
     return repeated.select(*[documents[c] for c in documents.columns])

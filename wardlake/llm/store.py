@@ -22,3 +22,11 @@ def keep_table(df: DataFrame, name: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, rows: int = 2_000_000) -> DataFrame:
     """``df``, a narrow table of ids, marked for broadcast if it has at most ``rows`` rows."""
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
