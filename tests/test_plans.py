@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import scale_dir
+from wardlake.operators import apply
 from wardlake.plans import data_jobs, reports
+from wardlake.sources.tables import HospitalTables
 
 REPORT_JOBS = ["monthly_unit_stats", "top_procedures", "patient_directory", "staff_directory", "role_lookup",
                "encounter_log", "recent_encounters", "admitted_patient_encounters", "december_encounter_procedures",
@@ -43,3 +45,13 @@ def test_month_filter_reaches_the_scan(spark):
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "PushedFilters: [IsNotNull(occurred_at), GreaterThanOrEqual(occurred_at" in text
+
+
+def test_key_lookups_do_not_shuffle_the_large_tables(spark):
+    t = HospitalTables(spark, scale_dir("0.01"))
+    pair = ["encounter_id", "procedure_id"]
+    requests = t.performed.where("encounter_id < 50").select(*pair)
+    plan = physical_plan(apply.requested_rows(t.performed, requests, pair))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    changed = physical_plan(apply.remove_unbilled(t, t.api_request).tables["performed"])
+    assert "BroadcastHashJoin" in changed and "hashpartitioning" not in changed

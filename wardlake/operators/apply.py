@@ -34,6 +34,8 @@ from wardlake.sources.tables import HospitalTables
 #: Clock and calendar used when a request leaves a time out.
 RUN_TIME = dt.datetime(2027, 1, 9, 0, 0, 0)
 RUN_DATE = dt.date(2027, 1, 9)
+#: Keys, of at most two numbers each, that are sent to all tasks at once.
+MOST_SENT = 2_000_000
 
 
 @dataclass
@@ -47,6 +49,16 @@ class Applied:
 
 # --------------------------------------------------------------------------- helpers
 
+def requested_rows(table: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a large table that some request names by ``keys``, found without shuffling the table.
+
+    The different keys of the requests go to every task as long as there are at most ``MOST_SENT`` of them;
+    more are joined as usual.
+    """
+    wanted = settle(requests.select(*keys).dropna().distinct())
+    return table.join(F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted, keys, "left_semi")
+
+
 def flag_in(df: DataFrame, col: str, ref: DataFrame, ref_col: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the value of ``col`` occurs in ``ref[ref_col]``."""
     keys = ref.select(F.col(ref_col).alias("__k")).where(F.col("__k").isNotNull()).distinct() \
@@ -129,7 +141,8 @@ def add_performed(t: HospitalTables, api_request: DataFrame, run_time: dt.dateti
         rq.long_field("procedure_id").alias("procedure_id"), rq.int_field("quantity").alias("quantity"),
         rq.int_field("actual_minutes").alias("actual_minutes"), rq.raw("note").alias("note"),
         rq.ts_field("started_at").alias("started_at"))
-    req = flag_in(req, "encounter_id", t.encounter, "encounter_id", "enc_ok")
+    req, pair = settle(req), ["encounter_id", "procedure_id"]
+    req = flag_in(req, "encounter_id", requested_rows(t.encounter, req, pair[:1]), "encounter_id", "enc_ok")
     req = flag_in(req, "procedure_id", t.procedures, "procedure_id", "proc_ok")
     static = rq.first_rule(
         ("bad_json", ~rq.body_ok()),
@@ -141,8 +154,7 @@ def add_performed(t: HospitalTables, api_request: DataFrame, run_time: dt.dateti
         ("unknown_procedure", ~F.col("proc_ok")),
         ("not_positive", (F.col("quantity") <= 0) | (F.col("actual_minutes") <= 0)))
     req = req.withColumn("static", static)
-    req = first_wins(req, ["encounter_id", "procedure_id"], F.col("static").isNull(),
-                     t.performed.select("encounter_id", "procedure_id"))
+    req = first_wins(req, pair, F.col("static").isNull(), requested_rows(t.performed.select(*pair), req, pair))
     req = settle(req.withColumn("rule", F.coalesce("static", F.when(F.col("conflict"), F.lit("duplicate_line")))))
     new_lines = req.where(F.col("rule").isNull()).select(
         "encounter_id", "procedure_id", "quantity", "actual_minutes", "note", F.lit(False).alias("billed"),
@@ -158,8 +170,9 @@ def remove_unbilled(t: HospitalTables, api_request: DataFrame) -> Applied:
     req = rq.requests_of(api_request, "remove_performed").select(
         "seq", rq.BODY, rq.long_field("encounter_id").alias("encounter_id"),
         rq.long_field("procedure_id").alias("procedure_id"))
+    req, pair = settle(req), ["encounter_id", "procedure_id"]
     valid = rq.body_ok() & F.col("encounter_id").isNotNull() & F.col("procedure_id").isNotNull()
-    state = (t.performed.groupBy("encounter_id", "procedure_id")
+    state = (requested_rows(t.performed, req, pair).groupBy(*pair)
              .agg(F.bool_or(F.col("billed") == F.lit(False)).alias("removable"))
              .withColumn("exists", F.lit(True)))
     req = req.withColumn("valid", valid).join(state, ["encounter_id", "procedure_id"], "left")
@@ -173,8 +186,8 @@ def remove_unbilled(t: HospitalTables, api_request: DataFrame) -> Applied:
               .otherwise(F.lit("blocked_billed")))
     req = settle(req.withColumn("status", status))
     removed = req.where(F.col("status") == "removed").select("encounter_id", "procedure_id")
-    performed = t.performed.join(removed, ["encounter_id", "procedure_id"], "left_anti")
-    return Applied(req.select("seq", "status"), {"performed": performed})
+    removed = F.broadcast(removed) if removed.count() <= MOST_SENT else removed
+    return Applied(req.select("seq", "status"), {"performed": t.performed.join(removed, pair, "left_anti")})
 
 
 # --------------------------------------------------------------------------- stays
