@@ -243,13 +243,20 @@ def resident_avg_duration(t: HospitalTables) -> DataFrame:
 
 
 def resident_ranking(t: HospitalTables) -> DataFrame:
-    """Every resident numbered 1..n by encounter count (ties: lower id first)."""
+    """Every resident numbered 1..n by encounter count (ties: lower id first).
+
+    Residents are numbered among those with the same count; how many have more comes from the histogram
+    of counts, which has one row per different count.
+    """
     per = t.encounters("resident_id").groupBy("resident_id").agg(F.count("*").alias("n"))
-    ranked = (residents_with_person(t).join(per, "resident_id", "left")
-              .withColumn("encounters", F.coalesce("n", F.lit(0)).cast("long")))
-    order = Window.orderBy(F.desc("encounters"), F.asc("resident_id"))
-    return ranked.select(F.row_number().over(order).cast("int").alias("position"), "resident_id",
-                         "resident", "encounters")
+    counted = (residents_with_person(t).join(per, "resident_id", "left")
+               .withColumn("encounters", F.coalesce("n", F.lit(0)).cast("long")))
+    busier = Window.orderBy(F.desc("encounters")).rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.groupBy("encounters").agg(F.count("*").alias("n")).select(
+        "encounters", F.coalesce(F.sum("n").over(busier), F.lit(0)).alias("before"))
+    among_equals = F.row_number().over(Window.partitionBy("encounters").orderBy("resident_id"))
+    return (counted.drop("n").join(before, "encounters")
+            .select((F.col("before") + among_equals).cast("int").alias("position"), "resident_id", "resident", "encounters"))
 
 
 def busy_preceptors(t: HospitalTables, year: int, month: int, more_than: int = 5) -> DataFrame:

@@ -36,12 +36,16 @@ def typed_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def write_clean_table(df: DataFrame, name: str, target: str) -> None:
-    """Write one table once per distinct row; encounters are partitioned by calendar month."""
+    """Write one table once per distinct row; encounters are partitioned by calendar month.
+
+    Encounters are gathered by month before writing, and months too large for one task are split, so a
+    month has a few files however many tasks read the table.
+    """
     clean = df.distinct()
     writer = clean.write.mode("overwrite")
     if name == "encounter":
-        writer = clean.withColumn("month", month_start(F.col("occurred_at"))).write.mode("overwrite") \
-            .partitionBy("month")
+        months = clean.withColumn("month", month_start(F.col("occurred_at"))).hint("rebalance", "month")
+        writer = months.write.mode("overwrite").partitionBy("month")
     writer.parquet(f"{target}/{name}")
 
 
