@@ -52,10 +52,10 @@ class Applied:
 def requested_rows(table: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of a large table that some request names by ``keys``, found without shuffling the table.
 
-    The different keys of the requests go to every task as long as there are at most ``MOST_SENT`` of them;
-    more are joined as usual.
+    The keys of the requests go to every task as long as there are at most ``MOST_SENT`` of them;
+    more are joined as usual. ``requests`` are read twice, so they should be settled.
     """
-    wanted = settle(requests.select(*keys).dropna().distinct())
+    wanted = requests.select(*keys).dropna()
     return table.join(F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted, keys, "left_semi")
 
 
