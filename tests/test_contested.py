@@ -76,6 +76,42 @@ def cascade_schemas():
     return SCHEMAS
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_key_changes_reach_the_tables(spark, seed):
+    """Chains, swaps and freed keys: outcomes and all written tables equal those of one change at a time."""
+    rng = random.Random(seed)
+    shifts = [(k, k % 3, "Segunda", "Manha", k % 5, k % 4, 1) for k in range(8)]
+    units = [(k, f"unit {k}", "UTI", k) for k in range(4)]
+    people = [(k, f"{k:011}") for k in range(6)]
+    requests = [("rekey_row", {"table": "care_unit", "old_id": a, "new_id": b}) for a, b in ((0, 9), (1, 0), (9, 1), (3, 3), (50, 51))]
+    requests += [("rekey_row", {"table": table, "old_id": rng.randrange(10), "new_id": rng.randrange(12)})
+                 for table in rng.choices(["person", "care_unit", "duty_shift"], k=60)]
+    api, plain = log(spark, requests)
+    empty = {name: spark.createDataFrame([], schema) for name, schema in cascade_schemas().items()}
+    t = HospitalTables.of(spark, {
+        **empty, "duty_shift": spark.createDataFrame(shifts, empty["duty_shift"].schema),
+        "care_unit": spark.createDataFrame(units, "unit_id long, name string, kind string, beds int"),
+        "person": spark.createDataFrame([(k, None, n, None, None, None, None) for k, n in people], empty["person"].schema)})
+    done = cascade.cascade_rekey(t, api)
+    want = {"duty_shift": [list(s) for s in shifts], "care_unit": [list(u) for u in units], "person": [list(p) for p in people]}
+    pointers = {"duty_shift": [("duty_shift", 0)], "care_unit": [("care_unit", 0), ("duty_shift", 1)],
+                "person": [("person", 0), ("duty_shift", 4), ("duty_shift", 5)]}
+    outcomes = {}
+    for r in plain:
+        table, old, new = json.loads(r["body"]).values()
+        keys = {row[0] for row in want[table]}
+        outcomes[r["seq"]] = "not_found" if old not in keys else "key_taken" if new in keys else "rekeyed"
+        if outcomes[r["seq"]] == "rekeyed":
+            for name, column in pointers[table]:
+                for row in want[name]:
+                    row[column] = new if row[column] == old else row[column]
+    assert {r.seq: r.status for r in done.outcomes.collect()} == outcomes
+    assert {"rekeyed", "key_taken", "not_found"} == set(outcomes.values())
+    columns = {"duty_shift": empty["duty_shift"].columns, "care_unit": ["unit_id", "name", "kind", "beds"], "person": ["person_id", "national_id"]}
+    for name, rows in want.items():
+        assert sorted(map(tuple, done.tables[name].select(*columns[name]).collect())) == sorted(map(tuple, rows))
+
+
 def test_refused_deletes_are_explained(spark, monkeypatch, tmp_path):
     api, _ = log(spark, [("delete_row", {"table": "duty_shift", "key": 1}), ("add_encounter_bundle", {})])
     empty = {name: spark.createDataFrame([], schema) for name, schema in cascade_schemas().items()}

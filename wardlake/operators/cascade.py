@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import requests as rq
 from wardlake.functions.materialize import settle
-from wardlake.operators.apply import Applied
+from wardlake.operators.apply import Applied, requested_rows
+from wardlake.operators.contested import settle_moves
 from wardlake.sources.tables import HospitalTables
 
 #: Tables a request may address, with their single-column key.
@@ -121,14 +122,6 @@ def _undisturbed(pending: DataFrame, reads: DataFrame, writes: DataFrame) -> Dat
     return pending.join(waiting, "seq", "left_anti")
 
 
-def _earliest_on_keys(pending: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Seqs of pending requests that are the earliest pending one on every key they hold, NULLs aside."""
-    keys = pending.select("seq", F.explode(F.array_compact(F.array(*key_cols))).alias("k"))
-    first = keys.groupBy("k").agg(F.min("seq").alias("first"))
-    return (keys.join(first, "k").groupBy("seq").agg(F.bool_and(F.col("seq") == F.col("first")).alias("ready"))
-            .where("ready").select("seq"))
-
-
 def _existing_roots(t: HospitalTables) -> DataFrame:
     return _union([t.table(name).select(F.lit(name).alias("table"), F.col(key).alias("key"))
                    for name, key in KEYS.items()]).where(F.col("key").isNotNull()).distinct()
@@ -215,10 +208,8 @@ REFERENCES = {
 def cascade_rekey(t: HospitalTables, api_request: DataFrame) -> Applied:
     """Change keys and every column that refers to them; a taken new key is refused.
 
-    Settled in seq order in rounds on the (table, old) and (table, new) keys, so a
-    chain of changes (a to b, then b to c) and a key freed by an earlier change are
-    decided as they would be one at a time. Outcomes: rekeyed, not_found, key_taken,
-    rejected.
+    Outcomes, as one at a time in seq order: rekeyed, not_found, key_taken, rejected. A chain of changes
+    (a to b, then b to c) and a key freed by an earlier change count.
     """
     req = rq.requests_of(api_request, "rekey_row").select(
         "seq", rq.BODY, rq.raw("table").alias("table"), rq.long_field("old_id").alias("old_id"),
@@ -227,66 +218,22 @@ def cascade_rekey(t: HospitalTables, api_request: DataFrame) -> Applied:
                            ("bad_value", rq.bad(F.col("old_id"), "old_id") | rq.bad(F.col("new_id"), "new_id")),
                            ("bad_table", ~F.col("table").isin(*REFERENCES)))
     req = settle(req.withColumn("static", static).drop(rq.BODY))
-    pending = settle(req.where(F.col("static").isNull()).select(
-        "seq", "table", "old_id", "new_id",
-        F.concat_ws(":", "table", F.col("old_id").cast("string")).alias("ko"),
-        F.concat_ws(":", "table", F.col("new_id").cast("string")).alias("kn")))
-    existing = settle(_existing_roots(t).where(F.col("table").isin(*REFERENCES)).select(
-        F.concat_ws(":", "table", F.col("key").cast("string")).alias("k"))
-        .join(_union([pending.select(F.col("ko").alias("k")), pending.select(F.col("kn").alias("k"))]).distinct(),
-              "k", "left_semi"))
-    spark = api_request.sparkSession
-    added = spark.createDataFrame([], "k string")
-    removed = spark.createDataFrame([], "k string")
-    verdicts = spark.createDataFrame([], "seq long, table string, old_id long, new_id long, status string")
-    while not pending.isEmpty():
-        ready = pending.join(_earliest_on_keys(pending, ["ko", "kn"]), "seq", "left_semi")
-        now = existing.join(removed, "k", "left_anti").unionByName(added).distinct().withColumn("here", F.lit(True))
-        looked_up = (ready.join(now.withColumnRenamed("k", "ko").withColumnRenamed("here", "old_here"), "ko", "left")
-                  .join(now.withColumnRenamed("k", "kn").withColumnRenamed("here", "new_here"), "kn", "left"))
-        decided = settle(looked_up.select(
-            "seq", "table", "old_id", "new_id", "ko", "kn",
-            F.when(F.col("old_here").isNull(), F.lit("not_found"))
-            .when(F.col("new_here").isNotNull(), F.lit("key_taken")).otherwise(F.lit("rekeyed")).alias("status")))
-        verdicts = settle(verdicts.unionByName(decided.select("seq", "table", "old_id", "new_id", "status")))
-        moved = decided.where(F.col("status") == "rekeyed")
-        removed = settle(removed.unionByName(moved.select(F.col("ko").alias("k"))).join(
-            moved.select(F.col("kn").alias("k")), "k", "left_anti"))
-        added = settle(added.join(moved.select(F.col("ko").alias("k")), "k", "left_anti")
-                       .unionByName(moved.select(F.col("kn").alias("k"))))
-        pending = settle(pending.join(decided, "seq", "left_anti"))
-    outcomes = (req.join(verdicts.select("seq", "status"), "seq", "left")
+    moves = req.where(F.col("static").isNull()).select(
+        "seq", *[F.concat_ws(":", "table", F.col(c).cast("string")).alias(name) for c, name in (("old_id", "old"), ("new_id", "new"))])
+    asked = settle(moves.select(F.explode(F.array("old", "new")).alias("key")).distinct())
+    stored = _existing_roots(t).where(F.col("table").isin(*REFERENCES)).select(_row_of_root().alias("key"))
+    settled = settle_moves(moves, requested_rows(stored, asked, ["key"]))
+    outcomes = (req.join(settled.where("seq is not null").select("seq", "status"), "seq", "left")
                 .select("seq", F.coalesce(F.when(F.col("static").isNotNull(), F.lit("rejected")), F.col("status"))
                         .alias("status"), F.col("static").alias("rule")))
-    return Applied(outcomes, _rekeyed_tables(t, verdicts.where(F.col("status") == "rekeyed")))
-
+    final = settled.where("original is not null").select(
+        F.split_part("original", F.lit(":"), F.lit(1)).alias("table"),
+        *[F.split_part(c, F.lit(":"), F.lit(2)).cast("long").alias(c) for c in ("original", "final")])
+    return Applied(outcomes, _rekeyed_tables(t, final))
 
-def _final_keys(moves: DataFrame) -> DataFrame:
-    """(table, original, final) after following chains of applied moves in seq order.
 
-    Each pass carries every row one move further; passes repeat until no row moves.
-    """
-    current = settle(moves.select("table", F.col("old_id").alias("original"), F.col("new_id").alias("final"),
-                                  "seq"))
-    while True:
-        nxt = (current.alias("c").join(moves.alias("m"),
-                                       (F.col("c.table") == F.col("m.table")) & (F.col("c.final") == F.col("m.old_id"))
-                                       & (F.col("m.seq") > F.col("c.seq")), "left")
-               .groupBy("c.table", "c.original", "c.final", "c.seq")
-               .agg(F.min_by(F.struct(F.col("m.new_id").alias("new_id"), F.col("m.seq").alias("seq")),
-                             F.col("m.seq")).alias("nxt")))
-        nxt = settle(nxt)
-        if nxt.where(F.col("nxt").isNotNull()).isEmpty():
-            break
-        current = settle(nxt.select("table", "original", F.coalesce("nxt.new_id", "final").alias("final"),
-                                    F.coalesce("nxt.seq", "seq").alias("seq")))
-    # keys that first appeared through a move are not original rows
-    return current.join(moves.select("table", F.col("new_id").alias("original")), ["table", "original"],
-                        "left_anti").select("table", "original", "final")
-
-
-def _rekeyed_tables(t: HospitalTables, moves: DataFrame) -> dict[str, DataFrame]:
-    final = settle(_final_keys(moves))
+def _rekeyed_tables(t: HospitalTables, final: DataFrame) -> dict[str, DataFrame]:
+    """All tables after the keys ``table, original`` became ``final``."""
     out: dict[str, DataFrame] = {}
 
     def remap(df: DataFrame, table: str, col: str) -> DataFrame:

@@ -108,3 +108,41 @@ def settle_first_claims(requests: DataFrame, conflicts: dict[str, str]) -> DataF
 
     alone = requests.join(groups, "seq", "left_anti").select("seq", F.lit(None).cast("string").alias("rule"))
     return settle(alone.unionByName(requests.join(groups, "seq").groupBy("group").applyInPandas(fold, VERDICT)))
+
+
+def settle_moves(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Decide moves ``seq, old, new`` of unique keys, given the ``stored`` ones (``key``).
+
+    Rows with ``seq, status`` tell each request's outcome: ``not_found`` if nobody has the old key at that
+    moment, ``key_taken`` if somebody has the new one, else ``rekeyed``. Rows without ``seq`` tell which key
+    (``final``) took the place of each stored key (``original``) in the end.
+    """
+    here = stored.distinct().withColumn("here", F.lit(True))
+    for side in ("old", "new"):
+        found = here.withColumnsRenamed({"key": side, "here": f"{side}_here"})
+        requests = requests.join(found, side, "left").withColumn(f"{side}_here", F.coalesce(f"{side}_here", F.lit(False)))
+    requests = settle(requests)
+    pairs = requests.select(F.col("seq").alias("item"), F.explode(F.array_distinct(F.array("old", "new"))).alias("key"))
+    shared = pairs.groupBy("key").agg(F.count("*").alias("items")).where("items > 1")
+    groups = settle(shared_groups(pairs.join(shared, "key", "left_semi")).withColumnRenamed("item", "seq"))
+
+    def fold(group: pd.DataFrame) -> pd.DataFrame:
+        """Follow the keys in use, each with the one it had at first."""
+        group = group.sort_values("seq")
+        used = {key: key for side in ("old", "new") for key in group.loc[group[f"{side}_here"], side]}
+        rows = []
+        for r in group.itertuples():
+            status = "not_found" if r.old not in used else "key_taken" if r.new in used else "rekeyed"
+            if status == "rekeyed":
+                used[r.new] = used.pop(r.old)
+            rows.append((r.seq, status, None, None))
+        rows += [(None, None, original, final) for final, original in used.items() if final != original]
+        return pd.DataFrame(rows, columns=["seq", "status", "original", "final"]).astype({"seq": "Int64"})
+
+    alone = requests.join(groups, "seq", "left_anti").withColumn(
+        "status", F.when(~F.col("old_here"), "not_found").when(F.col("new_here"), "key_taken").otherwise("rekeyed"))
+    return settle(alone.select("seq", "status")
+                  .unionByName(alone.where("status = 'rekeyed'").select(F.col("old").alias("original"), F.col("new").alias("final")),
+                               allowMissingColumns=True)
+                  .unionByName(requests.join(groups, "seq").groupBy("group").applyInPandas(
+                      fold, "seq long, status string, original string, final string")))
