@@ -279,6 +279,13 @@ def test_last_part_of_a_very_long_run_stays_tied():
     assert found == [(1, node, ngram_join._TIED, 1) for node in range(2, 100_012)]
 
 
+def test_components_of_a_hub_and_odd_pairs(spark):
+    """One node that thousands are tied to, both as the smallest and as the largest of its group."""
+    pairs = [(0, k) for k in range(1, 3000)] + [(9000, k) for k in range(4000, 7000)] + [(9001, 9001), (7500, 7501), (7501, 7500)]
+    found = {r.node: r.component for r in connected(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    assert found == {**dict.fromkeys(range(3000), 0), **dict.fromkeys([*range(4000, 7000), 9000], 4000), 7500: 7500, 7501: 7500}
+
+
 def test_components_of_a_chain(spark):
     pairs = [(k, k + 1) for k in range(40)] + [(100, 101), (7, 7)]
     got = dict(map(tuple, connected(spark.createDataFrame(pairs, "a long, b long")).collect()))
@@ -341,6 +348,21 @@ def test_rollup_counts_every_batch_once(spark, docs, rows):
     assert {(r.source, r.lang): r.n_tokens for r in token_rollup.totals(spark, ledger).collect()} == expected
 
 
+def test_rollup_follows_the_documents(spark, docs):
+    """Totals after a delivery's changes equal a recount of all its documents."""
+    ledger = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
+    columns = ["doc_id", "source", "lang", "text"]
+    old = docs.select(*columns).where("doc_id % 5 <> 0 or doc_id is null").withColumn(
+        "text", F.when(F.col("doc_id") % 3 == 0, F.lit("another text")).otherwise(F.col("text")))
+    old = old.unionByName(spark.createDataFrame([(-1, "gone", None, "a b c"), (-1, "gone", None, "a b c")], old.schema))
+    token_rollup.commit_batch(ledger, "first", token_rollup.signed_changes(new=token_rollup.count_tokens(old, "v1")))
+    for _ in range(2):
+        token_rollup.commit_batch(ledger, "second", token_rollup.changes_between(old, docs, "v1"))
+    recount = token_rollup.signed_changes(new=token_rollup.count_tokens(docs, "v1"))
+    assert {tuple(r) for r in token_rollup.totals(spark, ledger).collect()} == {tuple(r) for r in recount.collect()}
+    assert token_rollup.changes_between(docs, docs, "v1").isEmpty()
+
+
 def test_first_commit_of_a_batch_counts(spark):
     ledger = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger"
     counts = spark.createDataFrame([(1, "s", "en", "v1", 10)], "doc_id long, source string, lang string, version string, n_tokens long")

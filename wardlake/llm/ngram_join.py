@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.components import connected
-from wardlake.llm.store import broadcast_if_small, keep_table
+from wardlake.llm.store import broadcast_if_small, join_spread, keep_table
 from wardlake.llm.words import mix, shingle_sets
 
 PERCENT = 75
@@ -265,7 +265,7 @@ def node_links(documents: DataFrame, nodes: DataFrame, ties: DataFrame) -> DataF
     groups = connected(ties)
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     one = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = keep_table(groups.join(sizes, "component").join(one, "node")
+    wanted = keep_table(join_spread(groups, sizes, "component", "node").join(one, "node")
                         .select(F.col("doc_id").alias("wanted_id"), "node", F.col("component").alias("grp"), "blocks"), "tied_documents")
     sets = (documents.join(broadcast_if_small(wanted), F.col("doc_id") == F.col("wanted_id")).select("text", "node", "grp", "blocks")
             .mapInArrow(_with_sets, "node long, grp long, blocks int, grams binary"))
@@ -292,13 +292,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = summary.where("node <> 0").select("doc_id", "node")
     links = keep_table(node_links(texts, nodes, tied_nodes(texts, last)), "ngram_links")
     groups = connected(links)
-    named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_node = groups.join(names, "component").select("node", "component_id")
     alone = nodes.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    tied = alone.join(groups, "node")
+    names = tied.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    by_node = join_spread(tied, names, "component", "node").select("node", "component_id")
     found = alone.join(by_node, "node", "left").select("node", F.coalesce("component_id", "first_id").alias("component_id"))
-    return (summary.drop("head").join(found, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    columns = ["doc_id", "n_shingles", "component_id"]
+    return (join_spread(summary.where("node <> 0"), found, "node", "doc_id").select(*columns)
+            .unionByName(summary.where("node = 0").withColumn("component_id", F.col("doc_id")).select(*columns)))
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:

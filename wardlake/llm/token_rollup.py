@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.llm.store import broadcast_if_small, keep_table
 from wardlake.llm.tokens import default_tokenizer, encoded_slices
 
 KEYS = ["source", "lang", "version"]
@@ -46,6 +47,23 @@ def signed_changes(new: DataFrame | None = None, old: DataFrame | None = None) -
     return changes.groupBy(*KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in ("n_documents", "n_tokens")])
 
 
+def changes_between(old: DataFrame, new: DataFrame, version: str, tokenizer: str | None = None) -> DataFrame:
+    """``signed_changes`` that lead from one state of the documents to the next.
+
+    Only documents that came, went or differ in id, source, language or text are encoded. Repeated rows count
+    as often as they occur.
+    """
+    columns = ["doc_id", "source", "lang", "text"]
+    content = F.unhex(F.md5(F.to_json(F.struct(*columns))))  # leaves nulls out, so they differ from empty values
+    old, new = (rows.select(F.col("doc_id").cast("long"), *[F.col(c).cast("string") for c in columns[1:]]).withColumn("content", content)
+                for rows in (old, new))
+    marks = old.select("content", F.lit(-1).alias("n")).unionAll(new.select("content", F.lit(1).alias("n")))
+    changed = broadcast_if_small(keep_table(marks.groupBy("content").agg(F.sum("n").alias("n")).where("n <> 0").select("content"),
+                                            "changed_documents"))
+    gone, come = (count_tokens(rows.join(changed, "content", "left_semi"), version, tokenizer) for rows in (old, new))
+    return signed_changes(new=come, old=gone)
+
+
 def commit_batch(ledger: str, batch: str, changes: DataFrame) -> None:
     """Append a batch of ``signed_changes`` under its name; committing a name again changes nothing.
 
