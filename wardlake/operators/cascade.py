@@ -6,11 +6,10 @@ encounter's procedure lines). The delete is refused (``restricted``) while a
 restricting child still exists: encounters of a patient, resident, preceptor or
 unit, stays in a unit, procedure lines of a procedure, patients listing an allergy.
 
-Requests settle in seq order in rounds (see :mod:`wardlake.operators.rounds`): a
-request is ready when it is the earliest pending one on every row it would delete
-and every group of restricting children it reads. Restricting children are
-counted per group (for example "encounters of unit 3"), never listed row by row,
-so a unit with millions of encounters costs one count.
+Rows only ever disappear, so the outcome of every delete follows from one number per row: the ``seq`` of the
+request that removes it. A row with restricting children goes with its first request after the last child
+has gone. Children are settled before their parents, table by table, so the number of steps is fixed, however
+many requests name the same row.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import requests as rq
 from wardlake.functions.materialize import settle
-from wardlake.operators.apply import Applied, requested_rows
+from wardlake.operators.apply import MOST_SENT, Applied, requested_rows
 from wardlake.operators.contested import settle_moves
 from wardlake.sources.tables import HospitalTables
 
@@ -30,20 +29,14 @@ from wardlake.sources.tables import HospitalTables
 KEYS = {"person": "person_id", "patient": "patient_id", "professional": "person_id", "allergy": "allergy_id",
         "care_unit": "unit_id", "med_procedure": "procedure_id", "encounter": "encounter_id",
         "duty_shift": "shift_id", "admission": "admission_id"}
+#: Stands for the request that removes a row which stays.
+NEVER = (1 << 63) - 1
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _row(table: str, key: Column) -> Column:
-    return F.concat(F.lit(table + ":"), key.cast("string"))
-
-
-def _group(name: str, value: Column) -> Column:
-    return F.concat(F.lit(name + "="), value.cast("string"))
-
-
 def _delete_requests(api_request: DataFrame) -> DataFrame:
     req = rq.requests_of(api_request, "delete_row").select(
         "seq", rq.BODY, rq.raw("table").alias("table"), rq.long_field("key").alias("key"))
@@ -53,73 +46,77 @@ def _delete_requests(api_request: DataFrame) -> DataFrame:
     return req.withColumn("static", rule).drop(rq.BODY)
 
 
-def _members(t: HospitalTables) -> DataFrame:
-    """(row, group) for every row that restricts a delete: the group names the parent it points at."""
-    enc = t.encounter.where(F.col("encounter_id").isNotNull())
-    erow = _row("encounter", F.col("encounter_id"))
-    parts = [enc.select(erow.alias("row"), _group("encounter.patient", F.col("patient_id")).alias("group")),
-             enc.select(erow.alias("row"), _group("encounter.resident", F.col("resident_id")).alias("group")),
-             enc.select(erow.alias("row"), _group("encounter.preceptor", F.col("preceptor_id")).alias("group")),
-             enc.where(F.col("unit_id").isNotNull())
-             .select(erow.alias("row"), _group("encounter.unit", F.col("unit_id")).alias("group")),
-             t.admission.select(_row("admission", F.col("admission_id")).alias("row"),
-                                _group("admission.unit", F.col("unit_id")).alias("group")),
-             t.performed.select(F.concat(F.lit("performed:"), F.col("encounter_id").cast("string"), F.lit("|"),
-                                         F.col("procedure_id").cast("string")).alias("row"),
-                                _group("performed.procedure", F.col("procedure_id")).alias("group")),
-             t.patient.select(_row("patient", F.col("patient_id")).alias("row"),
-                              F.explode(F.array_distinct("allergy_ids")).alias("a"))
-             .select("row", _group("patient.allergy", F.col("a")).alias("group"))]
-    return _union(parts).where(F.col("group").isNotNull()).distinct()
-
-
-def _closure_and_guards(t: HospitalTables, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(seq, row) rows each request would delete, and (seq, group) restricting groups it reads."""
-    k = F.col("key")
-    on = {name: roots.where(F.col("table") == name) for name in KEYS}
-    person_like = on["person"].select("seq", "key").unionByName(on["patient"].select("seq", "key"))
-    prof_like = on["person"].select("seq", "key").unionByName(on["professional"].select("seq", "key"))
-    patients = t.patient.select(F.col("patient_id").alias("key"))
-    profs = t.professional.select(F.col("person_id").alias("key"))
-    has_patient = person_like.join(patients, "key", "left_semi")
-    has_prof = prof_like.join(profs, "key", "left_semi")
-    rows = [
-        roots.join(_existing_roots(t), ["table", "key"], "left_semi").select("seq", _row_of_root().alias("row")),
-        on["person"].join(patients, "key", "left_semi").select("seq", _row("patient", k).alias("row")),
-        on["person"].join(profs, "key", "left_semi").select("seq", _row("professional", k).alias("row")),
-        has_patient.join(t.admission.select("admission_id", F.col("patient_id").alias("key")), "key")
-        .select("seq", _row("admission", F.col("admission_id")).alias("row")),
-        has_prof.join(t.duty_shift.select("shift_id", F.col("resident_id").alias("key")), "key")
-        .select("seq", _row("duty_shift", F.col("shift_id")).alias("row")),
-        has_prof.join(t.duty_shift.select("shift_id", F.col("preceptor_id").alias("key")), "key")
-        .select("seq", _row("duty_shift", F.col("shift_id")).alias("row")),
-        on["care_unit"].join(t.duty_shift.select("shift_id", F.col("unit_id").alias("key")), "key")
-        .select("seq", _row("duty_shift", F.col("shift_id")).alias("row")),
-        on["encounter"].join(t.performed.select(F.col("encounter_id").alias("key"), "procedure_id"), "key")
-        .select("seq", F.concat(F.lit("performed:"), k.cast("string"), F.lit("|"),
-                                F.col("procedure_id").cast("string")).alias("row")),
-    ]
-    guards = [
-        has_patient.select("seq", _group("encounter.patient", k).alias("group")),
-        has_prof.select("seq", _group("encounter.resident", k).alias("group")),
-        has_prof.select("seq", _group("encounter.preceptor", k).alias("group")),
-        on["care_unit"].select("seq", _group("encounter.unit", k).alias("group")),
-        on["care_unit"].select("seq", _group("admission.unit", k).alias("group")),
-        on["med_procedure"].select("seq", _group("performed.procedure", k).alias("group")),
-        on["allergy"].select("seq", _group("patient.allergy", k).alias("group")),
-    ]
-    return _union(rows).distinct(), _union(guards).distinct()
-
-
-def _undisturbed(pending: DataFrame, reads: DataFrame, writes: DataFrame) -> DataFrame:
-    """Pending requests whose outcome no earlier pending one can change.
-
-    ``reads`` and ``writes`` hold (seq, k): what decides a request, and what it may remove. Requests that
-    only remove from the same group do not wait for each other.
+def _sent(df: DataFrame) -> DataFrame:
+    """A settled table of keys, marked to be sent to all tasks unless it is very long."""
+    return F.broadcast(df) if df.count() <= MOST_SENT else df
+
+
+def _undisturbed(roots: DataFrame) -> DataFrame:
+    """``table, key, removed``: the first delete of each row that no other row can restrict."""
+    return (roots.where(F.col("table").isin("encounter", "admission", "duty_shift"))
+            .groupBy("table", "key").agg(F.min("seq").alias("removed")))
+
+
+def _earliest(*removals: DataFrame) -> DataFrame:
+    """``key, removed``: the first request that removes each row."""
+    return settle(_union(list(removals)).groupBy("key").agg(F.min("removed").alias("removed")))
+
+
+def _emptied(children: DataFrame, child: str, parent: str, removed: DataFrame, asked: DataFrame) -> DataFrame:
+    """``key, emptied``: the request that removes the last child of each asked parent; ``NEVER`` if one stays."""
+    return (children.select(F.col(parent).alias("key"), F.col(child).alias("child")).join(asked, "key", "left_semi")
+            .join(_sent(removed).withColumnRenamed("key", "child"), "child", "left")
+            .groupBy("key").agg(F.max(F.coalesce("removed", F.lit(NEVER))).alias("emptied")))
+
+
+def _first_allowed(requests: DataFrame, *guards: DataFrame) -> DataFrame:
+    """``key, removed``: each row's first request that comes after all its restricting children are gone."""
+    free = _union(list(guards)).groupBy("key").agg(F.max("emptied").alias("emptied"))
+    return (requests.join(free, "key", "left").where(F.col("emptied").isNull() | (F.col("seq") > F.col("emptied")))
+            .groupBy("key").agg(F.min("seq").alias("removed")))
+
+
+def _removals(t: HospitalTables, roots: DataFrame) -> dict[str, DataFrame]:
+    """For each table, ``key, removed``: the rows that go and the ``seq`` of the request that removes them.
+
+    ``roots`` are the requests for stored rows. No table restricts or cascades to one before it in this order.
     """
-    first = writes.join(pending.select("seq"), "seq", "left_semi").groupBy("k").agg(F.min("seq").alias("first"))
-    waiting = reads.join(first, "k").where(F.col("first") < F.col("seq")).select("seq")
-    return pending.join(waiting, "seq", "left_anti")
+    on = {name: roots.where(F.col("table") == name).select("seq", "key") for name in KEYS}
+    asked = {name: _sent(settle(frame.select("key").distinct())) for name, frame in on.items()}
+    free = _undisturbed(roots)
+    own = {name: free.where(F.col("table") == name).select("key", "removed") for name in ("encounter", "admission", "duty_shift")}
+
+    def follow(children: DataFrame, child: str, parent: str, removed: DataFrame) -> DataFrame:
+        return (children.select(F.col(child).alias("child"), F.col(parent).alias("key")).join(_sent(removed), "key")
+                .select(F.col("child").alias("key"), "removed"))
+
+    gone = {"encounter": _earliest(own["encounter"])}
+    encounters = t.encounter.where(F.col("encounter_id").isNotNull())
+
+    def without_encounters(column: str, keys: DataFrame) -> DataFrame:
+        return _emptied(encounters, "encounter_id", column, gone["encounter"], keys)
+
+    gone["med_procedure"] = _earliest(_first_allowed(on["med_procedure"], _emptied(
+        t.performed, "encounter_id", "procedure_id", gone["encounter"], asked["med_procedure"])))
+    people = _sent(settle(_union([on[name].select("key") for name in ("person", "patient", "professional")]).distinct()))
+    patients = t.patient.select(F.col("patient_id").alias("key"))
+    staff = t.professional.select(F.col("person_id").alias("key"))
+    treated = settle(without_encounters("patient_id", people).join(patients, "key", "left_semi"))
+    working = settle(without_encounters("resident_id", people).unionByName(without_encounters("preceptor_id", people))
+                     .join(staff, "key", "left_semi"))
+    gone["person"] = _earliest(_first_allowed(on["person"], treated, working))
+    gone["patient"] = _earliest(_first_allowed(on["patient"], treated), gone["person"].join(patients, "key", "left_semi"))
+    gone["professional"] = _earliest(_first_allowed(on["professional"], working), gone["person"].join(staff, "key", "left_semi"))
+    gone["admission"] = _earliest(own["admission"], follow(t.admission, "admission_id", "patient_id", gone["patient"]))
+    gone["care_unit"] = _earliest(_first_allowed(
+        on["care_unit"], without_encounters("unit_id", asked["care_unit"]),
+        _emptied(t.admission, "admission_id", "unit_id", gone["admission"], asked["care_unit"])))
+    gone["duty_shift"] = _earliest(own["duty_shift"], follow(t.duty_shift, "shift_id", "unit_id", gone["care_unit"]),
+                                   *[follow(t.duty_shift, "shift_id", role, gone["professional"]) for role in ("resident_id", "preceptor_id")])
+    allergic = t.patient.select("patient_id", F.explode("allergy_ids").alias("allergy_id"))
+    gone["allergy"] = _earliest(_first_allowed(on["allergy"], _emptied(
+        allergic, "patient_id", "allergy_id", gone["patient"], asked["allergy"])))
+    return gone
 
 
 def _existing_roots(t: HospitalTables) -> DataFrame:
@@ -135,58 +132,20 @@ def cascade_delete(t: HospitalTables, api_request: DataFrame) -> Applied:
     """Outcomes (deleted, restricted, not_found, rejected) of delete requests, in seq order."""
     req = settle(_delete_requests(api_request))
     roots = req.where(F.col("static").isNull()).select("seq", "table", "key")
-    closure, guards = _closure_and_guards(t, roots)
-    closure, guards = settle(closure), settle(guards)
-    # restricting children are only counted per guarded group (two partial aggregations,
-    # nothing listed); rows are kept only for what a delete could remove
-    guarded = guards.select("group").distinct()
-    counts = settle(_members(t).join(guarded, "group", "left_semi").groupBy("group", "row").agg(F.lit(1).alias("one"))
-                    .groupBy("group").agg(F.count("*").alias("members")))
-    members = settle(_members(t).join(closure.select("row").distinct(), "row", "left_semi").distinct())
-    reads = settle(roots.select("seq", _row_of_root().alias("k")).unionByName(guards.select("seq", F.col("group").alias("k"))))
-    writes = settle(closure.select("seq", F.col("row").alias("k"))
-                    .unionByName(closure.join(members, "row").select("seq", F.col("group").alias("k"))).distinct())
-    spark = api_request.sparkSession
-    deleted = spark.createDataFrame([], "row string")
-    verdicts = spark.createDataFrame([], "seq long, status string")
-    pending = roots.select("seq", _row_of_root().alias("root"))
-    while not pending.isEmpty():
-        ready = settle(_undisturbed(pending, reads, writes))
-        gone = deleted.withColumn("gone", F.lit(True))
-        present = (closure.join(ready.select("seq"), "seq", "left_semi")
-                   .join(gone, "row", "left").where(F.col("gone").isNull()).select("seq", "row"))
-        root_ok = ready.join(present.withColumnRenamed("row", "root"), ["seq", "root"], "left_semi") \
-            .select("seq").withColumn("root_ok", F.lit(True))
-        removed_members = members.join(deleted, "row", "left_semi").groupBy("group").agg(F.count("*").alias("gone_n"))
-        live = (counts.join(removed_members, "group", "left")
-                .select("group", (F.col("members") - F.coalesce("gone_n", F.lit(0))).alias("left")))
-        blocked = (guards.join(ready.select("seq"), "seq", "left_semi").join(live, "group")
-                   .where(F.col("left") > 0).select("seq").distinct().withColumn("blocked", F.lit(True)))
-        decided = settle(ready.select("seq").join(root_ok, "seq", "left").join(blocked, "seq", "left").select(
-            "seq", F.when(F.col("root_ok").isNull(), F.lit("not_found"))
-            .when(F.col("blocked") == F.lit(True), F.lit("restricted")).otherwise(F.lit("deleted")).alias("status")))
-        verdicts = settle(verdicts.unionByName(decided))
-        newly = present.join(decided.where(F.col("status") == "deleted"), "seq", "left_semi").select("row")
-        deleted = settle(deleted.unionByName(newly).distinct())
-        pending = settle(pending.join(decided, "seq", "left_anti"))
-    outcomes = (req.join(verdicts, "seq", "left")
-                .select("seq", F.coalesce(F.when(F.col("static").isNotNull(), F.lit("rejected")), F.col("status"))
-                        .alias("status"), F.col("static").alias("rule")))
-    return Applied(outcomes, _without_rows(t, deleted))
-
-
-def _without_rows(t: HospitalTables, deleted: DataFrame) -> dict[str, DataFrame]:
-    """Every table with the deleted rows removed (rows named 'table:key')."""
-    gone = deleted.select(F.split("row", ":", 2).alias("p")).select(
-        F.col("p")[0].alias("table"), F.col("p")[1].alias("key"))
-    out = {}
-    for name, key in KEYS.items():
-        keys = gone.where(F.col("table") == name).select(F.col("key").cast("long").alias(key))
-        out[name] = t.table(name).join(keys, key, "left_anti")
-    pairs = gone.where(F.col("table") == "performed").select(F.split("key", r"\|").alias("k")).select(
-        F.col("k")[0].cast("long").alias("encounter_id"), F.col("k")[1].cast("long").alias("procedure_id"))
-    out["performed"] = t.performed.join(pairs, ["encounter_id", "procedure_id"], "left_anti")
-    return out
+    stored = _union([requested_rows(t.table(name).select(F.col(key).alias("key")), roots.where(F.col("table") == name), ["key"])
+                     .distinct().withColumn("table", F.lit(name)) for name, key in KEYS.items()])
+    roots = settle(roots.join(stored, ["table", "key"], "left_semi"))
+    gone = _removals(t, roots)
+    removed = _union([frame.withColumn("table", F.lit(name)) for name, frame in gone.items()])
+    status = (F.when(F.col("removed") < F.col("seq"), "not_found").when(F.col("removed") == F.col("seq"), "deleted")
+              .otherwise("restricted"))
+    verdicts = roots.join(removed, ["table", "key"], "left").select("seq", status.alias("status"))
+    outcomes = req.join(verdicts, "seq", "left").select(
+        "seq", F.when(F.col("static").isNotNull(), "rejected").otherwise(F.coalesce("status", F.lit("not_found"))).alias("status"),
+        F.col("static").alias("rule"))
+    tables = {name: t.table(name).join(gone[name].select(F.col("key").alias(key)), key, "left_anti") for name, key in KEYS.items()}
+    tables["performed"] = t.performed.join(gone["encounter"].select(F.col("key").alias("encounter_id")), "encounter_id", "left_anti")
+    return Applied(settle(outcomes), tables)
 
 
 # --------------------------------------------------------------------------- key changes
