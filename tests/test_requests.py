@@ -6,10 +6,14 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import serial_model as model
 from tests.conftest import data_root
+from wardlake.functions import requests as rq
 from wardlake.operators import apply, intake
+from wardlake.plans import change_jobs
+from wardlake.session import fresh_dir
 from wardlake.sources.tables import HospitalTables
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -189,3 +193,14 @@ def test_bundle_with_a_non_object_line_is_missing_fields(spark):
                                 "seq long, received_at timestamp_ntz, actor string, op string, body string")
     got = {r.seq: (r.status, r.rule) for r in apply.encounter_bundles(t, api).outcomes.collect()}
     assert got == {1: ("rejected", "missing_field"), 2: ("rejected", "missing_field")}
+
+
+def test_parsed_log_is_decided_like_the_raw_one(spark):
+    rows = [(1, "add_unit", '{"name": "Made up", "kind": "UTI", "beds": 2}'), (1, "add_unit", '{"name": "Made up", "kind": "UTI", "beds": 2}'),
+            (2, "add_unit", "{"), (3, "update_unit", "{}"), (4, "ADD_UNIT", "{}")]
+    log = spark.createDataFrame(rows, "seq long, op string, body string")
+    t = HospitalTables.of(spark, {"api_request": log})
+    parsed = change_jobs.parse_log(t, fresh_dir(spark, "parsed"))
+    assert sorted(r.seq for r in parsed.collect()) == [1, 2, 3]
+    again = rq.requests_of(parsed.withColumn("body", F.lit(None).cast("string")), "add_unit")
+    assert {r.seq: r.b and r.b["beds"] for r in again.collect()} == {1: "2", 2: None}
