@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from wardlake.functions.ids import dense_rank_after
+from wardlake.sources import tables
 from wardlake.sources.ingest import evolve_schema
 from wardlake.sources.seed import load_if_empty
 
@@ -44,3 +45,12 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     assert a == b
     assert sorted(a.values()) == list(range(42, 42 + len(a)))
     assert [a[s] for s in sorted(a)] == sorted(a.values())
+
+
+def test_large_fact_tables_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 10)
+    lines = spark.range(400).selectExpr("id % 200 AS encounter_id", "1L AS procedure_id")
+    encounters = spark.range(200).selectExpr("id AS encounter_id")
+    t = tables.HospitalTables.of(spark, {"performed": lines, "encounter": encounters})
+    for found, tasks in ((t.lines(), 40), (t.encounters(), 20)):
+        assert found.count() == 200 and found.rdd.getNumPartitions() == tasks
