@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.schema import (BLOOD_TYPES, DEGREES, LENGTH_LIMITS, PERIODS, PRIMARY_KEYS,
                              RESIDENCY_YEARS, RISK_LEVELS, UNIQUE_KEYS, UNIT_KINDS, WEEKDAYS)
-from wardlake.sources.tables import HospitalTables
+from wardlake.sources.tables import HospitalTables, spread
 
 QUALITY_TABLES = ["person", "patient", "professional", "allergy", "care_unit", "med_procedure",
                   "encounter", "performed", "duty_shift", "admission"]
@@ -48,15 +48,17 @@ def duplicate_keys(t: HospitalTables) -> DataFrame:
 # --------------------------------------------------------------------------- references
 
 def _orphans(child: DataFrame, table: str, rule: str, key_cols: list[str], fk: Column,
-             parent_ids: DataFrame, exploded: bool = False) -> DataFrame:
+             parent_ids: DataFrame, exploded: bool = False, many: bool = False) -> DataFrame:
     """Rows of ``child`` whose reference is not among ``parent_ids.id``.
 
     The child's distinct reference values are compared with the parent first;
-    only the few missing values are joined back to the child rows.
+    only the few missing values are joined back to the child rows. ``many`` says that
+    there are about as many values as rows, so they are dealt over more tasks.
     """
     refs = child.select(*key_cols, (F.explode(fk) if exploded else fk).alias("missing_id")) \
         .where(F.col("missing_id").isNotNull())
-    missing = (refs.select("missing_id").distinct()
+    values = refs.select("missing_id")
+    missing = ((spread(values, "missing_id", child.count()) if many else values).distinct()
                .join(parent_ids.select(F.col("id").alias("missing_id")), "missing_id", "left_anti"))
     return (refs.join(missing, "missing_id", "left_semi")
             .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
@@ -87,7 +89,7 @@ def orphan_rows(t: HospitalTables) -> DataFrame:
         _orphans(shift, "duty_shift", "preceptor", ["shift_id"], F.col("preceptor_id"), preceptors),
         _orphans(shift, "duty_shift", "unit", ["shift_id"], F.col("unit_id"), units),
         _orphans(t.performed, "performed", "encounter", ["encounter_id", "procedure_id"],
-                 F.col("encounter_id"), encounter),
+                 F.col("encounter_id"), encounter, many=True),
         _orphans(t.performed, "performed", "procedure", ["encounter_id", "procedure_id"],
                  F.col("procedure_id"), procedures),
         _orphans(adm, "admission", "patient", ["admission_id"], F.col("patient_id"), patient),
