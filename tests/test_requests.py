@@ -195,6 +195,28 @@ def test_bundle_with_a_non_object_line_is_missing_fields(spark):
     assert got == {1: ("rejected", "missing_field"), 2: ("rejected", "missing_field")}
 
 
+def test_encounter_verdicts_are_reached_without_the_request_texts(spark, monkeypatch):
+    t = HospitalTables(spark, folder_of("sf0.001"))
+    enc = t.encounter.where("patient_id IS NOT NULL").first()
+    given = '"occurred_at": "2026-01-05 10:00", "duration_minutes": 30, "resident_id": %d, "preceptor_id": %d' % (
+        enc.resident_id, enc.preceptor_id)
+    good = '{%s, "patient_id": %d, "procedures": %%s}' % (given, enc.patient_id)
+    # made-up requests, one of them logged twice
+    log = [(1, "add_encounter_bundle", good % "null"), (1, "add_encounter_bundle", good % "null"),
+           (2, "add_encounter_bundle", good % '"none"'), (3, "add_encounter", good % '"none"'), (4, "add_encounter", None),
+           (5, "add_encounter", "{%s}" % given), (6, "add_encounter", '{%s, "patient_id": "x"}' % given),
+           (7, "add_encounter", '{%s, "patient_id": -1}' % given), (8, None, good % "[]"), (9, "add_encounter_bundle", good % "[]")]
+    api = spark.createDataFrame([(seq, None, None, op, body) for seq, op, body in log],
+                                "seq long, received_at timestamp_ntz, actor string, op string, body string")
+    kept = []
+    monkeypatch.setattr(apply, "settle", lambda df, f=apply.settle: kept.append(df) or f(df))
+    got = sorted((r.seq, r.rule) for r in apply.encounter_bundles(t, api).outcomes.collect())
+    assert got == [(1, None), (2, "bad_value"), (3, None), (4, "bad_json"), (5, "missing_field"), (6, "bad_value"),
+                   (7, "unknown_patient"), (9, None)]
+    verdicts = [df for df in kept if "rule" in df.columns]
+    assert verdicts and not any({rq.BODY, "procs_json", "procs"} & set(df.columns) for df in verdicts)
+
+
 def test_parsed_log_is_decided_like_the_raw_one(spark):
     rows = [(1, "add_unit", '{"name": "Made up", "kind": "UTI", "beds": 2}'), (1, "add_unit", '{"name": "Made up", "kind": "UTI", "beds": 2}'),
             (2, "add_unit", "{"), (3, "update_unit", "{}"), (4, "ADD_UNIT", "{}")]

@@ -513,8 +513,17 @@ def encounter_bundles(t: HospitalTables, api_request: DataFrame) -> Applied:
     # parsed once: the line facts and the verdicts below both read these rows. Elements are
     # kept as raw texts, so one element that is not an object fails alone (as a line
     # missing its fields) instead of hiding the whole list.
-    req = settle(req.withColumn("procs", F.when(procs_given & procs_array, F.from_json("procs_json", _LINE_SCHEMA))))
+    req = req.withColumn("procs", F.when(procs_given & procs_array, F.from_json("procs_json", _LINE_SCHEMA)))
     procs_array = procs_array & F.col("procs").isNotNull()
+    # The body is tested here, so that the joins below move only typed fields and not its text.
+    req = settle(req.select(
+        "seq", "actor", "received_at", "occurred_at", "duration_minutes", "patient_id", "resident_id", "preceptor_id",
+        "unit_id", "procs", (~rq.body_ok()).alias("unreadable"),
+        rq.any_missing("occurred_at", "duration_minutes", "patient_id", "resident_id", "preceptor_id").alias("missing"),
+        (rq.bad(F.col("occurred_at"), "occurred_at") | rq.bad(F.col("duration_minutes"), "duration_minutes")
+         | rq.bad(F.col("patient_id"), "patient_id") | rq.bad(F.col("resident_id"), "resident_id")
+         | rq.bad(F.col("preceptor_id"), "preceptor_id") | rq.bad(F.col("unit_id"), "unit_id")
+         | (F.col("duration_minutes") <= 0) | (procs_given & ~procs_array)).alias("bad")))
     # Per-request line facts, from one explode of the (small) line arrays.
     elements = req.select("seq", F.posexplode("procs").alias("pos", "text"))
     lines = elements.select("seq", "pos", F.when(F.ltrim(F.col("text")).startswith("{"),
@@ -534,27 +543,25 @@ def encounter_bundles(t: HospitalTables, api_request: DataFrame) -> Applied:
         F.bool_or(~line_missing & line_bad).alias("line_bad"),
         F.bool_or(~line_missing & ~line_bad & ~F.col("proc_ok")).alias("line_unknown"),
         (F.count_distinct("procedure_id") < F.count("*")).alias("line_repeat"))
-    req = req.join(per_request, "seq", "left")
+    req = req.drop("procs").join(per_request, "seq", "left")
     req = flag_in(req, "patient_id", t.patient, "patient_id", "patient_ok")
     req = flag_in(req, "resident_id", _residents(t), "person_id", "resident_ok")
     req = flag_in(req, "preceptor_id", _preceptors(t), "person_id", "preceptor_ok")
     req = flag_in(req, "unit_id", t.units, "unit_id", "unit_ok")
     rule = rq.first_rule(
-        ("bad_json", ~rq.body_ok()),
-        ("missing_field", rq.any_missing("occurred_at", "duration_minutes", "patient_id", "resident_id",
-                                         "preceptor_id") | F.col("line_missing")),
-        ("bad_value", rq.bad(F.col("occurred_at"), "occurred_at") | rq.bad(F.col("duration_minutes"), "duration_minutes")
-         | rq.bad(F.col("patient_id"), "patient_id") | rq.bad(F.col("resident_id"), "resident_id")
-         | rq.bad(F.col("preceptor_id"), "preceptor_id") | rq.bad(F.col("unit_id"), "unit_id")
-         | (F.col("duration_minutes") <= 0) | (procs_given & ~procs_array) | F.col("line_bad")),
+        ("bad_json", F.col("unreadable")),
+        ("missing_field", F.col("missing") | F.col("line_missing")),
+        ("bad_value", F.col("bad") | F.col("line_bad")),
         ("unknown_patient", ~F.col("patient_ok")),
         ("unknown_resident", ~F.col("resident_ok")),
         ("unknown_preceptor", ~F.col("preceptor_ok")),
         ("unknown_unit", F.col("unit_id").isNotNull() & ~F.col("unit_ok")),
         ("unknown_procedure", F.col("line_unknown")),
         ("repeated_line", F.col("line_repeat")))
-    req = settle(_with_new_ids(req.withColumn("rule", rule), F.col("rule").isNull(), t.encounter,
-                               "encounter_id", "encounter_id"))
+    # settled before numbering, which reads the verdicts several times
+    req = settle(req.select("seq", "actor", "received_at", "occurred_at", "duration_minutes", "patient_id", "resident_id",
+                            "preceptor_id", "unit_id", rule.alias("rule")))
+    req = settle(_with_new_ids(req, F.col("rule").isNull(), t.encounter, "encounter_id", "encounter_id"))
     created = req.where(F.col("rule").isNull())
     new_enc = created.select("encounter_id", "occurred_at", "duration_minutes", "patient_id", "resident_id",
                              "preceptor_id", "unit_id")
