@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import scale_dir
 from wardlake.operators import apply
+from wardlake.operators import reports as report_operators
 from wardlake.plans import data_jobs, reports
 from wardlake.sources.tables import HospitalTables
 
@@ -47,6 +48,19 @@ def test_month_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(occurred_at), GreaterThanOrEqual(occurred_at" in text
 
 
+def test_encounter_log_shuffles_encounters_once_to_drop_copies(spark):
+    people = spark.createDataFrame([(1, "Ana"), (2, "Rui"), (3, None), (4, "Eva")], "person_id long, name string")
+    # made-up encounters: (id, patient, resident, preceptor), one stored twice, some without a known person or an id
+    rows = [(1, 1, 2, 3), (1, 1, 2, 3), (2, 4, 4, 4), (3, 9, 2, 3), (4, 1, 9, 3), (5, 1, 2, 9), (6, None, 2, 3), (7, 1, None, 3), (None, 1, 2, 3)]
+    encounters = spark.createDataFrame(rows, "encounter_id long, patient_id long, resident_id long, preceptor_id long")
+    t = HospitalTables.of(spark, {"person": people, "encounter": encounters.selectExpr(
+        "*", "CAST(NULL AS TIMESTAMP_NTZ) AS occurred_at", "CAST(NULL AS INT) AS duration_minutes")})
+    log = report_operators.encounter_log(t)
+    assert sorted((r.encounter_id, r.patient, r.resident, r.preceptor) for r in log.collect()) == [
+        (1, "Ana", "Rui", None), (2, "Eva", "Eva", "Eva")]
+    assert physical_plan(report_operators.encounter_log(HospitalTables(spark, scale_dir("0.001")))).count("REPARTITION_BY") == 1
+
+
 def test_key_lookups_do_not_shuffle_the_large_tables(spark):
     t = HospitalTables(spark, scale_dir("0.01"))
     pair = ["encounter_id", "procedure_id"]
