@@ -7,7 +7,9 @@ import pytest
 from tests.conftest import scale_dir
 from wardlake.operators import apply
 from wardlake.operators import reports as report_operators
+from wardlake.operators.procedures import refresh_means
 from wardlake.plans import data_jobs, reports
+from wardlake.schema import SCHEMAS
 from wardlake.sources.tables import HospitalTables
 
 REPORT_JOBS = ["monthly_unit_stats", "top_procedures", "patient_directory", "staff_directory", "role_lookup",
@@ -69,3 +71,19 @@ def test_key_lookups_do_not_shuffle_the_large_tables(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     changed = physical_plan(apply.remove_unbilled(t, t.api_request).tables["performed"])
     assert "BroadcastHashJoin" in changed and "hashpartitioning" not in changed
+
+
+def test_refreshed_means_do_not_shuffle_lines_by_procedure(spark):
+    catalogue = spark.createDataFrame([(i, None, None, None, None, None) for i in (1, 2, 3)], SCHEMAS["med_procedure"])
+    # made-up lines: procedure 2 gained none and its minutes are too many for a stored mean
+    lines = spark.createDataFrame([(1, 10), (1, 21), (2, 2_000_000_000), (None, 5), (3, None), (9, 1)], "procedure_id long, actual_minutes int")
+    gained = spark.createDataFrame([(1,), (1,), (3,), (9,), (None,)], "procedure_id long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        refreshed = refresh_means(catalogue, lines, gained)
+        assert {r.procedure_id: r.avg_actual_minutes and float(r.avg_actual_minutes) for r in refreshed.collect()} == {1: 15.5, 2: None, 3: None}
+        optimized = refreshed._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.index("LeftSemi") < optimized.index("sum(actual_minutes")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
